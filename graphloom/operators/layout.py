@@ -60,15 +60,20 @@ def hot_threshold(edge_count: int, partitions: int, hot_factor: int = 4,
 
 
 def layout_edges(edges: DataFrame, partitions: int | None = None,
-                 hot_factor: int = 4, floor: int = 10_000) -> EdgeLayout:
+                 pair_aggs: dict | None = None, hot_factor: int = 4,
+                 floor: int = 10_000) -> EdgeLayout:
     """Fold parallel edges, split hot sources and persist both parts.
 
-    One aggregate job measures the out-degrees; its result is persisted and
-    reused for the split and for the degree column.
+    ``pair_aggs`` maps output names to aggregate expressions over the edge
+    columns, evaluated per ``(src, dst)`` pair; the default is the
+    multiplicity ``mult``.  One aggregate job measures the out-degrees; its
+    result is persisted and reused for the split and for the degree column.
     """
     spark = edges.sparkSession
     parts = partitions or shuffle_partitions(spark)
-    pairs = edges.select("src", "dst")
+    aggs = pair_aggs or {"mult": F.count(F.lit(1))}
+    agg_cols = [expr.alias(name) for name, expr in aggs.items()]
+    pairs = edges
     degrees = (pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
                .persist(StorageLevel.MEMORY_AND_DISK))
     stats = degrees.agg(F.sum("out_degree").alias("e"),
@@ -90,14 +95,13 @@ def layout_edges(edges: DataFrame, partitions: int | None = None,
         cold_pairs = pairs.join(F.broadcast(hot_ids.select("src")), "src",
                                 "left_anti")
     cold = (cold_pairs.repartition(parts, "src")
-            .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+            .groupBy("src", "dst").agg(*agg_cols)
             .join(degrees, "src")
             .persist(StorageLevel.MEMORY_AND_DISK))
     if hot_count:
         hot = (pairs.join(F.broadcast(hot_ids), "src")
-               .groupBy("src", "dst", "out_degree")
-               .agg(F.count(F.lit(1)).alias("mult"))
-               .select("src", "dst", "mult", "out_degree")
+               .groupBy("src", "dst", "out_degree").agg(*agg_cols)
+               .select("src", "dst", *aggs.keys(), "out_degree")
                .persist(StorageLevel.MEMORY_AND_DISK))
     else:
         hot = cold.where(F.lit(False))
@@ -124,3 +128,23 @@ def edge_messages(layout: EdgeLayout, state: DataFrame,
                                "src", "left_semi")
     hot = layout.hot.join(F.broadcast(hot_state), "src").select("dst", *payload)
     return cold.unionByName(hot)
+
+
+def frontier_messages(layout: EdgeLayout, frontier: DataFrame,
+                      frontier_rows: int, payload: list,
+                      broadcast_bytes: int, row_bytes: int,
+                      id_col: str = "id") -> DataFrame:
+    """Join the changed vertices to their out-edges and evaluate ``payload``.
+
+    When the counted frontier times a bound on its row size fits in
+    ``broadcast_bytes``, the frontier is broadcast and every edge partition
+    streams past it in place, with no exchange and no skew.  Otherwise the
+    co-partitioned join of ``edge_messages`` is used.
+    """
+    if frontier_rows * row_bytes <= broadcast_bytes:
+        src_state = F.broadcast(frontier.withColumnRenamed(id_col, "src"))
+        edges = layout.cold
+        if layout.hot_count:
+            edges = edges.unionByName(layout.hot)
+        return edges.join(src_state, "src").select("dst", *payload)
+    return edge_messages(layout, frontier, payload, id_col)

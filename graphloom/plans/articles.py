@@ -22,6 +22,7 @@ from graphloom.operators.ranking import (
 from graphloom.operators.degrees import in_degrees, out_degrees
 from graphloom.sources.lines import (
     classify_edge_lines, classify_vertex_lines, latest_by_key, malformed_lines)
+from graphloom.session import scratch_dir
 from graphloom.sources.tables import read_table
 
 
@@ -303,3 +304,89 @@ def article_link_analysis(spark: SparkSession, folder: str,
         write_rank_distributions(sweep, f"{base}/distributions")
     return distribution_stats(sweep), top, sweep
 
+
+
+def write_rank_distributions(spark: SparkSession, folder: str,
+                             output: str | None = None) -> DataFrame:
+    """Write the damping sweep as one rank list per damping value."""
+    from graphloom.sources.rank_files import write_rank_distributions as _w
+    target = output or scratch_dir(spark, "distributions")
+    return _w(damping_sweep(spark, folder), target)
+
+
+def article_link_analysis_job(spark: SparkSession, folder: str,
+                              output: str | None = None) -> DataFrame:
+    """The whole analysis; returns the per-damping statistics."""
+    target = output or scratch_dir(spark, "link-analysis")
+    stats, _top, _sweep = article_link_analysis(spark, folder, target)
+    return stats
+
+
+def article_ingest_job(spark: SparkSession, folder: str,
+                       output: str | None = None) -> DataFrame:
+    """Load article lines into an id-keyed table, latest line winning.
+
+    Malformed lines go to ``output/quarantine``.  The table is merged with
+    what ``output/articles`` already holds, so re-running on the same lines
+    or on lines already loaded leaves it unchanged.
+    """
+    from graphloom.sources.upsert import upsert_latest
+    target = output or scratch_dir(spark, "article-ingest")
+    classified = classify_vertex_lines(article_lines(spark, folder))
+    malformed_lines(classified).write.mode("overwrite").parquet(
+        f"{target}/quarantine/article_lines")
+    rows = (classified.where(F.col("status") == "ok")
+            .select("id", "name", "line_id"))
+    return upsert_latest(spark, rows, f"{target}/articles", "id", "line_id")
+
+
+def link_ingest_job(spark: SparkSession, folder: str,
+                    output: str | None = None) -> DataFrame:
+    """Load valid links between known articles into an edge table.
+
+    Malformed lines and links with an unknown endpoint are set aside.  Lines
+    already in ``output/links`` (same ``line_id``) are not loaded again.
+    """
+    from graphloom.sources.upsert import append_new
+    target = output or scratch_dir(spark, "link-ingest")
+    classified = classify_edge_lines(link_lines(spark, folder))
+    malformed_lines(classified).write.mode("overwrite").parquet(
+        f"{target}/quarantine/link_lines")
+    vertices = article_vertices(spark, folder)
+    valid = classified.where(F.col("status") == "ok").select(
+        "line_id", "src", "dst")
+    dangling_edges(vertices, valid).write.mode("overwrite").parquet(
+        f"{target}/quarantine/dangling_links")
+    return append_new(spark, known_edges(vertices, valid),
+                      f"{target}/links", "line_id")
+
+
+def approx_distinct_linkers(spark: SparkSession, folder: str,
+                            rsd: float = 0.01,
+                            exact_below: int = 64) -> DataFrame:
+    """Approximate count of distinct linking articles per linked article.
+
+    A HyperLogLog++ sketch per target (``approx_count_distinct``) keeps memory
+    per group fixed however many sources link to a hub.  Targets whose
+    estimate is small are recounted exactly from distinct ``(dst, src)``
+    pairs, so small counts carry no sketch error.
+    """
+    edges = link_graph_edges(spark, folder).select("src", "dst")
+    est = (edges.groupBy(F.col("dst").alias("id"))
+           .agg(F.approx_count_distinct("src", rsd).alias("estimate")))
+    small = est.where(F.col("estimate") <= exact_below).select("id")
+    exact = (edges.select(F.col("dst").alias("id"), "src")
+             .join(small, "id", "left_semi").distinct()
+             .groupBy("id").agg(F.count(F.lit(1)).alias("exact")))
+    return (est.join(exact, "id", "left")
+            .select("id", F.coalesce("exact", "estimate")
+                    .alias("distinct_sources")))
+
+
+def approx_pagerank_sampled(spark: SparkSession, folder: str,
+                            walks: int = 32) -> DataFrame:
+    """PageRank of the articles estimated from random walks."""
+    from graphloom.operators.random_walks import sampled_pagerank
+    g = article_graph(spark, folder)
+    ranks = sampled_pagerank(g, walks=walks)
+    return g.vertices.join(ranks, "id").select("id", "name", "pagerank")

@@ -11,6 +11,7 @@ the round survive executor loss.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,3 +87,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of shuffle partitions configured for the session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder name below the checkpoint folder for job outputs.
+
+    Used when a job is asked to write its side tables (quarantine, ranks)
+    without an explicit output folder; the checkpoint folder is the shared
+    storage the session already relies on.
+    """
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/graphloom-{name}-{uuid.uuid4().hex[:12]}"
