@@ -11,8 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Space, tab, line feed, vertical tab, form feed, carriage return.
+WS_CHARS = " \t\n\x0b\f\r"
 WS_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 WS_RUN = WS_CLASS + "+"
+NON_WS = "[^ \\t\\n\\x0B\\f\\r]"
+
+# Whole-line shapes, outer whitespace allowed: blank, one field, exactly two
+# fields, and "a field, whitespace, anything" (a vertex line with a name).
+BLANK_LINE = f"^{WS_CLASS}*\\z"
+ONE_FIELD_LINE = f"^{WS_CLASS}*{NON_WS}+{WS_CLASS}*\\z"
+TWO_FIELD_LINE = f"^{WS_CLASS}*{NON_WS}+{WS_CLASS}+{NON_WS}+{WS_CLASS}*\\z"
 
 # A finite decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.
@@ -20,9 +28,9 @@ NUMBER_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing whitespace."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col,
-                            f"^{WS_RUN}|{WS_RUN}$", "")
+    """Remove leading and trailing whitespace (a plain character trim)."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col,
+                   F.lit(WS_CHARS))
 
 
 def split_ws(stripped: Column, limit: int = -1) -> Column:

@@ -66,15 +66,23 @@ def layout_edges(edges: DataFrame, partitions: int | None = None,
 
     ``pair_aggs`` maps output names to aggregate expressions over the edge
     columns, evaluated per ``(src, dst)`` pair; the default is the
-    multiplicity ``mult``.  One aggregate job measures the out-degrees; its
-    result is persisted and reused for the split and for the degree column.
+    multiplicity ``mult``.  Steps:
+
+    1. fold edges into ``(src, dst)`` pairs (hash-partitioned on both ends, so
+       a hot source spreads; a repeated pair is combined map-side);
+    2. out-degrees from the pairs (combined map-side per source);
+    3. hot sources: out-degree above ``hot_threshold`` (boundedly many);
+    4. cold pairs re-partitioned by ``src``; hot pairs stay where they are.
     """
     spark = edges.sparkSession
     parts = partitions or shuffle_partitions(spark)
-    aggs = pair_aggs or {"mult": F.count(F.lit(1))}
+    aggs = dict(pair_aggs or {"mult": F.count(F.lit(1))})
+    names = list(aggs)
     agg_cols = [expr.alias(name) for name, expr in aggs.items()]
-    pairs = edges
-    degrees = (pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    pairs = (edges.groupBy("src", "dst")
+             .agg(*agg_cols, F.count(F.lit(1)).alias("_n"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    degrees = (pairs.groupBy("src").agg(F.sum("_n").alias("out_degree"))
                .persist(StorageLevel.MEMORY_AND_DISK))
     stats = degrees.agg(F.sum("out_degree").alias("e"),
                         F.max("out_degree").alias("m")).first()
@@ -95,17 +103,18 @@ def layout_edges(edges: DataFrame, partitions: int | None = None,
         cold_pairs = pairs.join(F.broadcast(hot_ids.select("src")), "src",
                                 "left_anti")
     cold = (cold_pairs.repartition(parts, "src")
-            .groupBy("src", "dst").agg(*agg_cols)
             .join(degrees, "src")
+            .select("src", "dst", *names, "out_degree")
             .persist(StorageLevel.MEMORY_AND_DISK))
+    cold.count()
     if hot_count:
         hot = (pairs.join(F.broadcast(hot_ids), "src")
-               .groupBy("src", "dst", "out_degree").agg(*agg_cols)
-               .select("src", "dst", *aggs.keys(), "out_degree")
+               .select("src", "dst", *names, "out_degree")
                .persist(StorageLevel.MEMORY_AND_DISK))
+        hot.count()
     else:
         hot = cold.where(F.lit(False))
-    cold.count()
+    pairs.unpersist()
     degrees.unpersist()
     return EdgeLayout(cold=cold, hot=hot, hot_ids=hot_ids, partitions=parts,
                       edge_count=edge_count, hot_count=hot_count)

@@ -21,7 +21,8 @@ from graphloom.operators.ranking import (
     run_analysis, top_per_group)
 from graphloom.operators.degrees import in_degrees, out_degrees
 from graphloom.sources.lines import (
-    classify_edge_lines, classify_vertex_lines, latest_by_key, malformed_lines)
+    classify_edge_lines, classify_vertex_lines, latest_by_key, malformed_lines,
+    parse_edge_lines, parse_vertex_lines)
 from graphloom.session import scratch_dir
 from graphloom.sources.tables import read_table
 
@@ -36,14 +37,12 @@ def link_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_article_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(line_id, id, name)`` for every well-formed article line."""
-    return (classify_vertex_lines(article_lines(spark, folder))
-            .where(F.col("status") == "ok").select("line_id", "id", "name"))
+    return parse_vertex_lines(article_lines(spark, folder))
 
 
 def parse_link_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(line_id, src, dst)`` for every valid link line."""
-    return (classify_edge_lines(link_lines(spark, folder))
-            .where(F.col("status") == "ok").select("line_id", "src", "dst"))
+    return parse_edge_lines(link_lines(spark, folder))
 
 
 def malformed_article_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,12 +76,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the checkpoint folder and return the new frame.
 
-    ``checkpoint`` keeps the output partitioning, so a state table that was
-    hash-partitioned by vertex id stays co-partitioned with the edges in the
-    next round and is not shuffled again.
+    The checkpointed frame keeps the hash partitioning of the plan that
+    produced it, so a vertex state partitioned by id stays co-partitioned with
+    the edges (partitioned by source) in the next round, and the round's only
+    exchange is the map-side-combined message shuffle.  Spark records that
+    partitioning only for a plan that is not adaptive, so this one job is
+    planned with adaptive execution off; the setting is restored at once.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled", "true")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

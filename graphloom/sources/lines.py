@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.functions.text import split_ws, strip_ws
+from graphloom.functions.text import (
+    BLANK_LINE, ONE_FIELD_LINE, TWO_FIELD_LINE, split_ws, strip_ws)
 
 LINE_SCHEMA = ("line_id bigint, source_file string, line_no int, "
                "file_time timestamp, line string")
@@ -38,24 +39,39 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("int").alias("line_no"), "file_time", "line")
 
 
+def _vertex_status() -> F.Column:
+    line = F.col("line")
+    return (F.when(line.rlike(BLANK_LINE), "blank")
+            .when(line.rlike(ONE_FIELD_LINE), "one_field")
+            .otherwise("ok"))
+
+
+def _edge_status() -> F.Column:
+    line = F.col("line")
+    return (F.when(line.rlike(TWO_FIELD_LINE), "ok")
+            .when(line.rlike(BLANK_LINE), "blank")
+            .when(line.rlike(ONE_FIELD_LINE), "one_field")
+            .otherwise("extra_fields"))
+
+
+def _vertex_fields(parts: F.Column) -> list[F.Column]:
+    return [F.get(parts, 0).alias("id"), F.get(parts, 1).alias("name")]
+
+
 def classify_vertex_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` ('ok', 'blank', 'one_field'), ``id`` and ``name``.
 
     The line is stripped of outer whitespace and split once at the first run
-    of whitespace; the name keeps its inner spacing exactly.
+    of whitespace; the name keeps its inner spacing exactly.  The status is
+    one anchored pattern match per shape, so a filter on it never repeats the
+    split.
     """
     parts = split_ws(strip_ws("line"), 2)
-    return (lines
-            .withColumn("_parts", parts)
-            .withColumn("status",
-                        F.when(F.get(F.col("_parts"), 0) == "", "blank")
-                        .when(F.size("_parts") < 2, "one_field")
-                        .otherwise("ok"))
-            .withColumn("id", F.when(F.col("status") == "ok",
-                                     F.get(F.col("_parts"), 0)))
-            .withColumn("name", F.when(F.col("status") == "ok",
-                                       F.get(F.col("_parts"), 1)))
-            .drop("_parts"))
+    ok = F.col("status") == "ok"
+    return (lines.withColumn("status", _vertex_status())
+            .select("*", *[F.when(ok, c).alias(n) for c, n in
+                           zip((F.get(parts, 0), F.get(parts, 1)),
+                               ("id", "name"))]))
 
 
 def classify_edge_lines(lines: DataFrame) -> DataFrame:
@@ -65,25 +81,19 @@ def classify_edge_lines(lines: DataFrame) -> DataFrame:
     a short one.
     """
     parts = split_ws(strip_ws("line"), 3)
-    return (lines
-            .withColumn("_parts", parts)
-            .withColumn("status",
-                        F.when(F.get(F.col("_parts"), 0) == "", "blank")
-                        .when(F.size("_parts") == 1, "one_field")
-                        .when(F.size("_parts") > 2, "extra_fields")
-                        .otherwise("ok"))
-            .withColumn("src", F.when(F.col("status") == "ok",
-                                      F.get(F.col("_parts"), 0)))
-            .withColumn("dst", F.when(F.col("status") == "ok",
-                                      F.get(F.col("_parts"), 1)))
-            .drop("_parts"))
+    ok = F.col("status") == "ok"
+    return (lines.withColumn("status", _edge_status())
+            .select("*", *[F.when(ok, c).alias(n) for c, n in
+                           zip((F.get(parts, 0), F.get(parts, 1)),
+                               ("src", "dst"))]))
 
 
 def parse_vertex_lines(lines: DataFrame) -> DataFrame:
     """One ``(line_id, id, name)`` row per well-formed vertex line."""
-    return (classify_vertex_lines(lines)
-            .where(F.col("status") == "ok")
-            .select("line_id", "id", "name"))
+    parts = split_ws(strip_ws("line"), 2)
+    return (lines.where(~F.col("line").rlike(BLANK_LINE)
+                        & ~F.col("line").rlike(ONE_FIELD_LINE))
+            .select("line_id", *_vertex_fields(parts)))
 
 
 def parse_edge_lines(lines: DataFrame, keep_time: bool = False) -> DataFrame:
@@ -91,10 +101,11 @@ def parse_edge_lines(lines: DataFrame, keep_time: bool = False) -> DataFrame:
 
     Repeated lines and self-loops are kept; ids are exact text.
     """
-    cols = ["line_id", "src", "dst"] + (["file_time"] if keep_time else [])
-    return (classify_edge_lines(lines)
-            .where(F.col("status") == "ok")
-            .select(*cols))
+    parts = split_ws(strip_ws("line"), 3)
+    extra = ["file_time"] if keep_time else []
+    return (lines.where(F.col("line").rlike(TWO_FIELD_LINE))
+            .select("line_id", F.get(parts, 0).alias("src"),
+                    F.get(parts, 1).alias("dst"), *extra))
 
 
 def malformed_lines(classified: DataFrame) -> DataFrame:
