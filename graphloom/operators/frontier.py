@@ -11,7 +11,7 @@ which is the active-edge rule of vertex-centric graph systems.  A round:
    receives one partial row per map partition;
 3. left-join the combined messages to the state (co-partitioned by the state
    keys, no exchange of the state) and keep the better value;
-4. checkpoint the new state and count the changed vertices.
+4. checkpoint the new state; the same job counts the changed vertices.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.layout import EdgeLayout, frontier_messages
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, cut_lineage_observed
 
 ACTIVE = "_active"
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -79,11 +79,10 @@ def relax(layout: EdgeLayout, state: DataFrame, value: str,
             F.when(improved, F.col("_msg")).otherwise(F.col(value))
             .alias(value),
             improved.alias(ACTIVE))
-        state = cut_lineage(nxt)
-        active = state.where(F.col(ACTIVE)).count()
+        state, seen = cut_lineage_observed(
+            nxt, active=F.sum(F.col(ACTIVE).cast("long")))
+        active = int(seen["active"] or 0)
         rounds += 1 if active else 0
-        if not active:
-            break
     return RelaxResult(state.drop(ACTIVE), rounds, True)
 
 

@@ -11,6 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from graphloom.session import cut_lineage
+
+# Largest measured size of a table that joins may broadcast.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Per-row overhead added to the measured column bytes of a broadcast row.
+ROW_OVERHEAD_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -29,16 +37,46 @@ def property_graph(vertices: DataFrame, edges: DataFrame) -> Graph:
     """Bind a vertex and an edge table; keep only edges with two known ends.
 
     Algorithms only ever see edges whose ``src`` and ``dst`` are vertex ids.
-    The two semi-joins are planned by Spark: a small vertex table is broadcast
-    at run time from its measured size, a large one is shuffled, and a hub
-    endpoint is split by the adaptive skew-join rule.
+    The id table is measured once: if it is small it is broadcast to the
+    edges, which are then filtered in place; a large one is shuffled, and a
+    hub endpoint is split by the adaptive skew-join rule.
     """
     return Graph(vertices, known_edges(vertices, edges))
 
 
-def known_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Edges whose two endpoints are both vertex ids."""
-    ids = vertices.select("id")
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of ``df``'s rows, measured (strings by their UTF-8 length)."""
+    sizes = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    row = sum(sizes[1:], sizes[0]) + F.lit(ROW_OVERHEAD_BYTES) if sizes \
+        else F.lit(ROW_OVERHEAD_BYTES)
+    return int(df.agg(F.sum(row)).first()[0] or 0)
+
+
+def join_side(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` materialised once and marked for broadcast if it is small.
+
+    The table is checkpointed (so it is computed once however often it is
+    joined), its size is measured, and it is broadcast only when that measured
+    size is within ``limit``; otherwise joins shuffle both sides and adaptive
+    execution splits skewed keys.  Broadcasting a measured side spares the
+    large side its shuffle entirely.
+    """
+    df = cut_lineage(df)
+    return F.broadcast(df) if measured_bytes(df) <= limit else df
+
+
+def known_edges(vertices: DataFrame, edges: DataFrame,
+                ids: DataFrame | None = None) -> DataFrame:
+    """Edges whose two endpoints are both vertex ids.
+
+    ``ids`` may pass an already prepared id table (see ``join_side``).
+    """
+    ids = ids if ids is not None else join_side(vertices.select("id"))
     return (edges
             .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
@@ -47,7 +85,7 @@ def known_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges with at least one unknown endpoint, and which end is missing."""
-    ids = vertices.select("id")
+    ids = join_side(vertices.select("id"))
     flagged = (edges
                .join(ids.select(F.col("id").alias("src"),
                                 F.lit(True).alias("_src_ok")), "src", "left")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators.graph import Graph
 from graphloom.operators.layout import EdgeLayout, edge_messages, layout_edges
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, cut_lineage_observed
 
 DEFAULT_RESET = 0.15
 # Damping values of the standard sweep, 0.70 to 0.95 in steps of 0.05.
@@ -55,29 +55,37 @@ class PageRankLoop:
     """A running PageRank over one graph for one or more reset probabilities.
 
     ``state`` holds ``id`` and one column ``rank_<i>`` per reset probability
-    (and ``prev_<i>`` after a round when ``track_change`` is set).
+    (and ``prev_<i>`` when ``track_change`` is set).  A vertex's new rank
+    depends only on its incoming messages, so a round joins the combined
+    messages to a cached, id-partitioned table of vertex ids rather than to
+    the previous state: each round's plan refers to the previous round once.
+    Rounds whose figures nobody reads stay lazy and are checkpointed together,
+    every ``checkpoint_every`` rounds at the latest.
     """
 
     graph: Graph
     resets: list[float]
     track_change: bool = False
     partitions: int | None = None
+    checkpoint_every: int = 4
     layout: EdgeLayout = field(init=False)
     state: DataFrame = field(init=False)
     vertex_count: int = field(init=False)
     rounds_done: int = field(init=False, default=0)
+    _pending: int = field(init=False, default=0)
+    _seen: dict | None = field(init=False, default=None)
 
     def __post_init__(self) -> None:
         self.layout = layout_edges(self.graph.edges, self.partitions)
         parts = self.layout.partitions
-        init = self.graph.vertices.select(
-            "id", *[F.lit(1.0).alias(self.rank_col(i))
-                    for i in range(len(self.resets))])
+        self._ids = cut_lineage(self.graph.vertices.select("id")
+                                .repartition(parts, "id"))
+        self.vertex_count = self._ids.count()
+        k = len(self.resets)
+        cols = [F.lit(1.0).alias(self.rank_col(i)) for i in range(k)]
         if self.track_change:
-            init = init.select("*", *[F.lit(1.0).alias(self.prev_col(i))
-                                      for i in range(len(self.resets))])
-        self.state = cut_lineage(init.repartition(parts, "id"))
-        self.vertex_count = self.state.count()
+            cols += [F.lit(1.0).alias(self.prev_col(i)) for i in range(k)]
+        self.state = self._ids.select("id", *cols)
 
     @staticmethod
     def rank_col(i: int) -> str:
@@ -87,15 +95,16 @@ class PageRankLoop:
     def prev_col(i: int) -> str:
         return f"prev_{i}"
 
-    def step(self) -> DataFrame:
-        """Run one round and return the new (checkpointed) state."""
+    def step(self, materialize: bool = True) -> DataFrame:
+        """Run one round; checkpoint it now if ``materialize`` (or due)."""
         k = len(self.resets)
         contrib = [(F.col(self.rank_col(i)) * F.col("mult")
                     / F.col("out_degree")).alias(f"c_{i}") for i in range(k)]
         messages = edge_messages(self.layout, self.state, contrib)
         sums = (messages.groupBy(F.col("dst").alias("id"))
                 .agg(*[F.sum(f"c_{i}").alias(f"s_{i}") for i in range(k)]))
-        updated = self.state.join(sums, "id", "left")
+        base = self.state if self.track_change else self._ids
+        updated = base.join(sums, "id", "left")
         cols = [F.col("id")]
         for i, r in enumerate(self.resets):
             cols.append((F.lit(r) + F.lit(1.0 - r)
@@ -103,26 +112,53 @@ class PageRankLoop:
                         .alias(self.rank_col(i)))
             if self.track_change:
                 cols.append(F.col(self.rank_col(i)).alias(self.prev_col(i)))
-        previous = self.state
-        self.state = cut_lineage(updated.select(*cols))
-        previous.unpersist()
+        self.state = updated.select(*cols)
         self.rounds_done += 1
+        self._pending += 1
+        if materialize or self._pending >= self.checkpoint_every:
+            self.materialize()
+        return self.state
+
+    def materialize(self) -> DataFrame:
+        """Checkpoint the pending rounds (no-op when nothing is pending).
+
+        The checkpoint job also observes each column's total (and, when
+        changes are tracked, the L1 and largest change), so reading them
+        costs no further pass.
+        """
+        if self._pending:
+            metrics = {f"t_{i}": F.sum(self.rank_col(i))
+                       for i in range(len(self.resets))}
+            if self.track_change:
+                for i in range(len(self.resets)):
+                    diff = F.abs(F.col(self.rank_col(i))
+                                 - F.col(self.prev_col(i)))
+                    metrics[f"l1_{i}"] = F.sum(diff)
+                    metrics[f"mx_{i}"] = F.max(diff)
+            self.state, self._seen = cut_lineage_observed(self.state,
+                                                          **metrics)
+            self._pending = 0
         return self.state
 
+    def _figures(self) -> dict:
+        self.materialize()
+        if self._seen is None:
+            # Nothing has run yet: every rank is still its start value 1.0.
+            return {f"t_{i}": float(self.vertex_count)
+                    for i in range(len(self.resets))}
+        return self._seen
+
     def totals(self) -> list[float]:
         """Sum of each rank column of the current state."""
-        row = self.state.agg(*[F.sum(self.rank_col(i)).alias(f"t_{i}")
-                               for i in range(len(self.resets))]).first()
-        return [float(row[f"t_{i}"] or 0.0) for i in range(len(self.resets))]
+        seen = self._figures()
+        return [float(seen[f"t_{i}"] or 0.0) for i in range(len(self.resets))]
 
     def change_stats(self, i: int = 0) -> RoundStats:
         """Total rank and L1 / max change of column ``i`` in the last round."""
-        diff = F.abs(F.col(self.rank_col(i)) - F.col(self.prev_col(i)))
-        row = self.state.agg(F.sum(self.rank_col(i)).alias("t"),
-                             F.sum(diff).alias("l1"),
-                             F.max(diff).alias("mx")).first()
-        return RoundStats(self.rounds_done, float(row["t"] or 0.0),
-                          float(row["l1"] or 0.0), float(row["mx"] or 0.0))
+        seen = self._figures()
+        return RoundStats(self.rounds_done, float(seen[f"t_{i}"] or 0.0),
+                          float(seen.get(f"l1_{i}") or 0.0),
+                          float(seen.get(f"mx_{i}") or 0.0))
 
     def scaled(self, totals: list[float] | None = None,
                normalize: bool = True) -> DataFrame:
@@ -147,7 +183,7 @@ def pagerank(g: Graph, iterations: int = 11, reset_prob: float = DEFAULT_RESET,
     """Vertices with a ``pagerank`` column after ``iterations`` rounds."""
     loop = PageRankLoop(g, [reset_prob])
     for _ in range(iterations):
-        loop.step()
+        loop.step(materialize=False)
     ranks = cut_lineage(loop.scaled(normalize=normalize)
                         .select("id", F.col("rank_0").alias("pagerank")))
     loop.release()
@@ -162,7 +198,7 @@ def pagerank_multi(g: Graph, resets: list[float], iterations: int = 11,
     """
     loop = PageRankLoop(g, list(resets))
     for _ in range(iterations):
-        loop.step()
+        loop.step(materialize=False)
     wide = cut_lineage(loop.scaled(normalize=normalize))
     loop.release()
     return unpivot_ranks(wide, len(resets))

@@ -23,13 +23,12 @@ class Stabilization:
     top: DataFrame  # position, id, pagerank (scaled ranks of that round)
 
 
-def _top_ids(loop: PageRankLoop, slot: int, k: int,
-             totals: list[float]) -> tuple[list, DataFrame]:
+def _top_rows(loop: PageRankLoop, slot: int, k: int,
+              totals: list[float]) -> list:
+    """The ``k`` top rows of one rank column; only k rows reach the driver."""
     ranks = loop.scaled(totals).select(
         "id", F.col(loop.rank_col(slot)).alias("pagerank"))
-    top = cut_lineage(top_ranked(ranks, k))
-    ids = [r["id"] for r in top.orderBy("position").collect()]
-    return ids, top
+    return sorted(top_ranked(ranks, k).collect(), key=lambda r: r["position"])
 
 
 def run_analysis(g: Graph, k: int = 10, max_iter: int = 19,
@@ -52,26 +51,38 @@ def run_analysis(g: Graph, k: int = 10, max_iter: int = 19,
     if dampings:
         resets += [reset_for(d) for d in dampings]
     loop = PageRankLoop(g, resets)
+    spark = g.vertices.sparkSession
+    id_type = g.vertices.schema["id"].dataType.simpleString()
     sweep = None
     previous_ids = None
     settled: Stabilization | None = None
-    last_top = None
+    last_top: list = []
+
+    def top_frame(rows: list) -> DataFrame:
+        return spark.createDataFrame(
+            [(r["position"], r["id"], r["pagerank"]) for r in rows],
+            f"position int, id {id_type}, pagerank double")
+
     while True:
         need_settle = settled is None and loop.rounds_done < max_iter
         need_sweep = dampings and sweep is None
         if not (need_settle or need_sweep):
             break
-        loop.step()
+        sweep_round = need_sweep and loop.rounds_done + 1 == sweep_iterations
+        loop.step(materialize=need_settle or sweep_round)
+        if not (need_settle or sweep_round):
+            continue
         totals = loop.totals()
         if need_settle:
-            ids, last_top = _top_ids(loop, 0, k, totals)
+            last_top = _top_rows(loop, 0, k, totals)
+            ids = [r["id"] for r in last_top]
             i = loop.rounds_done
             if i >= 2 and ids == previous_ids:
-                settled = Stabilization(i, True, last_top)
+                settled = Stabilization(i, True, top_frame(last_top))
             elif i == max_iter:
-                settled = Stabilization(i, False, last_top)
+                settled = Stabilization(i, False, top_frame(last_top))
             previous_ids = ids
-        if need_sweep and loop.rounds_done == sweep_iterations:
+        if sweep_round:
             wide = cut_lineage(loop.scaled(totals))
             long = unpivot_ranks(wide, len(resets)).where(F.col("slot") > 0)
             damp = F.element_at(F.array(*[F.lit(float(d)) for d in dampings]),
@@ -79,7 +90,7 @@ def run_analysis(g: Graph, k: int = 10, max_iter: int = 19,
             sweep = long.select(damp.alias("damping"), "id", "pagerank")
     loop.release()
     if settled is None:
-        settled = Stabilization(0, False, last_top)
+        settled = Stabilization(0, False, top_frame(last_top))
     return settled, sweep
 
 
@@ -99,7 +110,7 @@ def damping_sweep(g: Graph, dampings: tuple[float, ...] = SWEEP_DAMPINGS,
     resets = [reset_for(d) for d in dampings]
     loop = PageRankLoop(g, resets)
     for _ in range(iterations):
-        loop.step()
+        loop.step(materialize=False)
     wide = cut_lineage(loop.scaled())
     loop.release()
     damp = F.element_at(F.array(*[F.lit(float(d)) for d in dampings]),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.text import strip_ws
-from graphloom.operators.graph import Graph
+from graphloom.operators.graph import Graph, join_side
 from graphloom.operators.pagerank import pagerank, top_ranked
 from graphloom.operators.ranking import (
     damping_sweep, distribution_stats, rank_stabilization)
@@ -32,7 +32,8 @@ def normalise_type(col) -> F.Column:
 
 
 def _flag_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    ids = persons(spark, folder).select(F.col("person_id").alias("id"))
+    ids = join_side(persons(spark, folder)
+                    .select(F.col("person_id").alias("id")))
     flagged = (relationships(spark, folder)
                .join(ids.select(F.col("id").alias("src"),
                                 F.lit(True).alias("_s")), "src", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import (
-    Graph, complete_vertices, display_label, known_edges, triplets)
+    Graph, complete_vertices, display_label, join_side, known_edges, triplets)
 from graphloom.operators.pagerank import pagerank
 from graphloom.operators.paths import (
     check_source, multi_source_costs, predecessor_tree, render_route,
@@ -42,7 +42,7 @@ def arcs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _flag_arcs(spark: SparkSession, folder: str) -> DataFrame:
     """Arcs with ``reason``: the first defect, or NULL for a usable arc."""
-    ids = weighted_graph_nodes(spark, folder).select("id")
+    ids = join_side(weighted_graph_nodes(spark, folder).select("id"))
     flagged = (arcs(spark, folder)
                .join(ids.select(F.col("id").alias("src"),
                                 F.lit(True).alias("_s")), "src", "left")

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Settings the library is designed around.  Adaptive execution re-plans joins
 # from measured shuffle sizes, splits skewed partitions and coalesces small
@@ -93,6 +93,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
+def cut_lineage_observed(df: DataFrame, **metrics: Column
+                         ) -> tuple[DataFrame, dict]:
+    """``cut_lineage`` that also returns aggregate ``metrics`` of ``df``.
+
+    The metrics are computed by the same job that writes the checkpoint
+    (``DataFrame.observe``), so a loop learns e.g. how many vertices changed
+    without a second pass over the round's state.
+    """
+    observation = Observation(f"round-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(observation,
+                          *[expr.alias(name) for name, expr in metrics.items()])
+    return cut_lineage(observed), observation.get
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of shuffle partitions configured for the session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
