@@ -21,6 +21,8 @@ NON_WS = "[^ \\t\\n\\x0B\\f\\r]"
 BLANK_LINE = f"^{WS_CLASS}*\\z"
 ONE_FIELD_LINE = f"^{WS_CLASS}*{NON_WS}+{WS_CLASS}*\\z"
 TWO_FIELD_LINE = f"^{WS_CLASS}*{NON_WS}+{WS_CLASS}+{NON_WS}+{WS_CLASS}*\\z"
+# The same shape with the two fields captured (groups 1 and 2).
+TWO_FIELDS = f"^{WS_CLASS}*({NON_WS}+){WS_CLASS}+({NON_WS}+){WS_CLASS}*\\z"
 
 # A finite decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.

@@ -5,7 +5,7 @@ Shuffling the edge table each round would dominate the cost, so the edges are
 laid out once:
 
 * **cold** edges (sources of ordinary out-degree) are hash-partitioned by
-  ``src`` and persisted.  A state table hash-partitioned by ``id`` with the
+  ``src`` and checkpointed.  A state table hash-partitioned by ``id`` with the
   same partition count joins them without any exchange.
 * **hot** edges (sources whose out-degree alone would overload one
   partition) are spread by ``(src, dst)`` instead.  Their few source states are
@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.session import shuffle_partitions
+from graphloom.session import (
+    cut_lineage, cut_lineage_observed, shuffle_partitions)
 
 
 @dataclass
@@ -79,20 +79,17 @@ def layout_edges(edges: DataFrame, partitions: int | None = None,
     aggs = dict(pair_aggs or {"mult": F.count(F.lit(1))})
     names = list(aggs)
     agg_cols = [expr.alias(name) for name, expr in aggs.items()]
-    pairs = (edges.groupBy("src", "dst")
-             .agg(*agg_cols, F.count(F.lit(1)).alias("_n"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    degrees = (pairs.groupBy("src").agg(F.sum("_n").alias("out_degree"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    stats = degrees.agg(F.sum("out_degree").alias("e"),
-                        F.max("out_degree").alias("m")).first()
+    pairs = cut_lineage(edges.groupBy("src", "dst")
+                        .agg(*agg_cols, F.count(F.lit(1)).alias("_n")))
+    degrees, stats = cut_lineage_observed(
+        pairs.groupBy("src").agg(F.sum("_n").alias("out_degree")),
+        e=F.sum("out_degree"), m=F.max("out_degree"))
     edge_count = int(stats["e"] or 0)
     max_degree = int(stats["m"] or 0)
     threshold = hot_threshold(edge_count, parts, hot_factor, floor)
 
     if max_degree > threshold:
-        hot_ids = (degrees.where(F.col("out_degree") > threshold)
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+        hot_ids = cut_lineage(degrees.where(F.col("out_degree") > threshold))
         hot_count = hot_ids.count()
     else:
         hot_ids = degrees.where(F.lit(False))
@@ -102,20 +99,16 @@ def layout_edges(edges: DataFrame, partitions: int | None = None,
     if hot_count:
         cold_pairs = pairs.join(F.broadcast(hot_ids.select("src")), "src",
                                 "left_anti")
-    cold = (cold_pairs.repartition(parts, "src")
-            .join(degrees, "src")
-            .select("src", "dst", *names, "out_degree")
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    cold.count()
+    # Checkpointed rather than cached: the laid-out edges then survive
+    # executor loss and keep their partitioning by source.
+    cold = cut_lineage(cold_pairs.repartition(parts, "src")
+                       .join(degrees, "src")
+                       .select("src", "dst", *names, "out_degree"))
     if hot_count:
-        hot = (pairs.join(F.broadcast(hot_ids), "src")
-               .select("src", "dst", *names, "out_degree")
-               .persist(StorageLevel.MEMORY_AND_DISK))
-        hot.count()
+        hot = cut_lineage(pairs.join(F.broadcast(hot_ids), "src")
+                          .select("src", "dst", *names, "out_degree"))
     else:
         hot = cold.where(F.lit(False))
-    pairs.unpersist()
-    degrees.unpersist()
     return EdgeLayout(cold=cold, hot=hot, hot_ids=hot_ids, partitions=parts,
                       edge_count=edge_count, hot_count=hot_count)
 

@@ -59,15 +59,13 @@ class PageRankLoop:
     depends only on its incoming messages, so a round joins the combined
     messages to a cached, id-partitioned table of vertex ids rather than to
     the previous state: each round's plan refers to the previous round once.
-    Rounds whose figures nobody reads stay lazy and are checkpointed together,
-    every ``checkpoint_every`` rounds at the latest.
+    Every round is checkpointed; the same job observes the column totals.
     """
 
     graph: Graph
     resets: list[float]
     track_change: bool = False
     partitions: int | None = None
-    checkpoint_every: int = 4
     layout: EdgeLayout = field(init=False)
     state: DataFrame = field(init=False)
     vertex_count: int = field(init=False)
@@ -95,8 +93,8 @@ class PageRankLoop:
     def prev_col(i: int) -> str:
         return f"prev_{i}"
 
-    def step(self, materialize: bool = True) -> DataFrame:
-        """Run one round; checkpoint it now if ``materialize`` (or due)."""
+    def step(self) -> DataFrame:
+        """Run one round and checkpoint it."""
         k = len(self.resets)
         contrib = [(F.col(self.rank_col(i)) * F.col("mult")
                     / F.col("out_degree")).alias(f"c_{i}") for i in range(k)]
@@ -115,9 +113,7 @@ class PageRankLoop:
         self.state = updated.select(*cols)
         self.rounds_done += 1
         self._pending += 1
-        if materialize or self._pending >= self.checkpoint_every:
-            self.materialize()
-        return self.state
+        return self.materialize()
 
     def materialize(self) -> DataFrame:
         """Checkpoint the pending rounds (no-op when nothing is pending).
@@ -183,7 +179,7 @@ def pagerank(g: Graph, iterations: int = 11, reset_prob: float = DEFAULT_RESET,
     """Vertices with a ``pagerank`` column after ``iterations`` rounds."""
     loop = PageRankLoop(g, [reset_prob])
     for _ in range(iterations):
-        loop.step(materialize=False)
+        loop.step()
     ranks = cut_lineage(loop.scaled(normalize=normalize)
                         .select("id", F.col("rank_0").alias("pagerank")))
     loop.release()
@@ -198,7 +194,7 @@ def pagerank_multi(g: Graph, resets: list[float], iterations: int = 11,
     """
     loop = PageRankLoop(g, list(resets))
     for _ in range(iterations):
-        loop.step(materialize=False)
+        loop.step()
     wide = cut_lineage(loop.scaled(normalize=normalize))
     loop.release()
     return unpivot_ranks(wide, len(resets))

@@ -69,7 +69,7 @@ def run_analysis(g: Graph, k: int = 10, max_iter: int = 19,
         if not (need_settle or need_sweep):
             break
         sweep_round = need_sweep and loop.rounds_done + 1 == sweep_iterations
-        loop.step(materialize=need_settle or sweep_round)
+        loop.step()
         if not (need_settle or sweep_round):
             continue
         totals = loop.totals()
@@ -110,7 +110,7 @@ def damping_sweep(g: Graph, dampings: tuple[float, ...] = SWEEP_DAMPINGS,
     resets = [reset_for(d) for d in dampings]
     loop = PageRankLoop(g, resets)
     for _ in range(iterations):
-        loop.step(materialize=False)
+        loop.step()
     wide = cut_lineage(loop.scaled())
     loop.release()
     damp = F.element_at(F.array(*[F.lit(float(d)) for d in dampings]),

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.text import (
-    BLANK_LINE, ONE_FIELD_LINE, TWO_FIELD_LINE, split_ws, strip_ws)
+    BLANK_LINE, ONE_FIELD_LINE, TWO_FIELD_LINE, TWO_FIELDS, split_ws,
+    strip_ws)
 
 LINE_SCHEMA = ("line_id bigint, source_file string, line_no int, "
                "file_time timestamp, line string")
@@ -77,15 +78,13 @@ def classify_vertex_lines(lines: DataFrame) -> DataFrame:
 def classify_edge_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` ('ok', 'blank', 'one_field', 'extra_fields'), ``src``, ``dst``.
 
-    Splitting stops after the third field, so a long line costs no more than
-    a short one.
+    The two fields are captured by the same anchored pattern that decides
+    validity.
     """
-    parts = split_ws(strip_ws("line"), 3)
     ok = F.col("status") == "ok"
     return (lines.withColumn("status", _edge_status())
-            .select("*", *[F.when(ok, c).alias(n) for c, n in
-                           zip((F.get(parts, 0), F.get(parts, 1)),
-                               ("src", "dst"))]))
+            .select("*", *[F.when(ok, F.regexp_extract("line", TWO_FIELDS, g))
+                           .alias(n) for g, n in ((1, "src"), (2, "dst"))]))
 
 
 def parse_vertex_lines(lines: DataFrame) -> DataFrame:
@@ -99,13 +98,16 @@ def parse_vertex_lines(lines: DataFrame) -> DataFrame:
 def parse_edge_lines(lines: DataFrame, keep_time: bool = False) -> DataFrame:
     """One ``(line_id, src, dst)`` row per valid edge line.
 
-    Repeated lines and self-loops are kept; ids are exact text.
+    Repeated lines and self-loops are kept; ids are exact text.  The fields
+    are pattern captures, which Spark knows are never NULL for a non-NULL
+    line, so joins on them add no extra evaluation.
     """
-    parts = split_ws(strip_ws("line"), 3)
     extra = ["file_time"] if keep_time else []
     return (lines.where(F.col("line").rlike(TWO_FIELD_LINE))
-            .select("line_id", F.get(parts, 0).alias("src"),
-                    F.get(parts, 1).alias("dst"), *extra))
+            .select("line_id",
+                    F.regexp_extract("line", TWO_FIELDS, 1).alias("src"),
+                    F.regexp_extract("line", TWO_FIELDS, 2).alias("dst"),
+                    *extra))
 
 
 def malformed_lines(classified: DataFrame) -> DataFrame:
