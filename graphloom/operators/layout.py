@@ -51,6 +51,8 @@ class EdgeLayout:
 
 # Target number of folded edge rows per partition of the laid-out edges.
 ROWS_PER_PARTITION = 1_000_000
+# Out-degree below which a source is never treated as hot.
+HOT_FLOOR = 10_000
 
 
 def loop_partitions(spark, pair_rows: int) -> int:
@@ -79,7 +81,7 @@ def hot_threshold(edge_count: int, partitions: int, hot_factor: int = 4,
 
 def layout_edges(edges: DataFrame, partitions: int | None = None,
                  pair_aggs: dict | None = None, hot_factor: int = 4,
-                 floor: int = 10_000) -> EdgeLayout:
+                 floor: int | None = None) -> EdgeLayout:
     """Fold parallel edges, split hot sources and persist both parts.
 
     ``pair_aggs`` maps output names to aggregate expressions over the edge
@@ -106,7 +108,8 @@ def layout_edges(edges: DataFrame, partitions: int | None = None,
         e=F.sum("out_degree"), m=F.max("out_degree"))
     edge_count = int(stats["e"] or 0)
     max_degree = int(stats["m"] or 0)
-    threshold = hot_threshold(edge_count, parts, hot_factor, floor)
+    threshold = hot_threshold(edge_count, parts, hot_factor,
+                              HOT_FLOOR if floor is None else floor)
 
     if max_degree > threshold:
         hot_ids = cut_lineage(degrees.where(F.col("out_degree") > threshold))
