@@ -17,13 +17,13 @@ each step is one join and one checkpoint.  Walks end with probability
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import Graph
 from graphloom.operators.layout import hot_threshold
-from graphloom.session import cut_lineage, shuffle_partitions
+from graphloom.session import (
+    cut_lineage, cut_lineage_observed, shuffle_partitions)
 
 
 def index_edges(edges: DataFrame, row_key: str, partitions: int) -> DataFrame:
@@ -51,26 +51,37 @@ def index_edges(edges: DataFrame, row_key: str, partitions: int) -> DataFrame:
 
 def sampled_pagerank(g: Graph, walks: int = 32, reset_prob: float = 0.15,
                      seed: int = 7, row_key: str = "line_id") -> DataFrame:
-    """``(id, pagerank)`` estimated from ``walks`` walkers per vertex."""
+    """``(id, pagerank)`` estimated from ``walks`` walkers per vertex.
+
+    Each step is one job: walkers that go on draw an edge index and join the
+    numbered edges, which already carry the out-degree of their head, and
+    the checkpoint of the new walker table counts the walkers still alive.
+    Every step's walker table is kept, so the visit counts are one aggregate
+    over all of them at the end.
+    """
     spark = g.vertices.sparkSession
     parts = shuffle_partitions(spark)
     edges = g.edges
     if row_key not in edges.columns:
         edges = edges.withColumn(row_key, F.monotonically_increasing_id())
-    indexed = (index_edges(edges.select("src", "dst", row_key), row_key, parts)
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    degree = indexed.select("src", "deg").distinct().withColumnRenamed(
-        "src", "at")
-    walkers = cut_lineage(
+    indexed = index_edges(edges.select("src", "dst", row_key), row_key, parts)
+    degree = indexed.select("src", "deg").distinct()
+    steps_table = cut_lineage(
+        indexed.join(degree.select(F.col("src").alias("dst"),
+                                   F.col("deg").alias("dst_deg")),
+                     "dst", "left")
+        .select("src", "idx", "dst",
+                F.coalesce("dst_deg", F.lit(0)).alias("dst_deg")))
+    walkers, seen = cut_lineage_observed(
         g.vertices.select(F.col("id").alias("at"),
                           F.explode(F.sequence(F.lit(1), F.lit(walks)))
                           .alias("walk"))
-        .join(degree, "at", "left")
-        .select("at", F.coalesce("deg", F.lit(0)).alias("deg")))
-    visits = [walkers.groupBy("at").agg(F.count(F.lit(1)).alias("n"))]
+        .join(degree.withColumnRenamed("src", "at"), "at", "left")
+        .select("at", F.coalesce("deg", F.lit(0)).alias("deg")),
+        alive=F.count(F.lit(1)))
+    visited = [walkers]
     step = 0
-    alive = walkers.count()
-    while alive:
+    while int(seen["alive"] or 0):
         step += 1
         moving = (walkers
                   .where((F.col("deg") > 0)
@@ -78,25 +89,21 @@ def sampled_pagerank(g: Graph, walks: int = 32, reset_prob: float = 0.15,
                   .select(F.col("at").alias("src"),
                           F.floor(F.rand(seed + 2 * step + 1) * F.col("deg"))
                           .cast("bigint").alias("idx")))
-        walkers = cut_lineage(
-            moving.join(indexed.select("src", "idx", "dst"), ["src", "idx"])
-            .select(F.col("dst").alias("at"))
-            .join(degree, "at", "left")
-            .select("at", F.coalesce("deg", F.lit(0)).alias("deg")))
-        alive = walkers.count()
-        if alive:
-            visits.append(cut_lineage(
-                walkers.groupBy("at").agg(F.count(F.lit(1)).alias("n"))))
-    indexed.unpersist()
-    union = visits[0]
-    for v in visits[1:]:
-        union = union.unionByName(v)
+        walkers, seen = cut_lineage_observed(
+            moving.join(steps_table, ["src", "idx"])
+            .select(F.col("dst").alias("at"), F.col("dst_deg").alias("deg")),
+            alive=F.count(F.lit(1)))
+        visited.append(walkers)
+    union = visited[0].select("at")
+    for v in visited[1:]:
+        union = union.unionByName(v.select("at"))
     counts = union.groupBy(F.col("at").alias("id")).agg(
-        F.sum("n").alias("visits"))
-    raw = (g.vertices.select("id").join(counts, "id", "left")
-           .select("id", (F.lit(reset_prob) * F.coalesce("visits", F.lit(0))
-                          / F.lit(walks)).alias("rank")))
-    raw = cut_lineage(raw)
-    n, total = raw.agg(F.count(F.lit(1)), F.sum("rank")).first()
-    factor = (n / total) if total else 1.0
+        F.count(F.lit(1)).alias("visits"))
+    raw, totals = cut_lineage_observed(
+        g.vertices.select("id").join(counts, "id", "left")
+        .select("id", (F.lit(reset_prob) * F.coalesce("visits", F.lit(0))
+                       / F.lit(walks)).alias("rank")),
+        n=F.count(F.lit(1)), total=F.sum("rank"))
+    total = totals["total"] or 0.0
+    factor = (totals["n"] / total) if total else 1.0
     return raw.select("id", (F.col("rank") * F.lit(factor)).alias("pagerank"))

@@ -23,8 +23,12 @@ from graphloom.operators.degrees import in_degrees, out_degrees
 from graphloom.sources.lines import (
     classify_edge_lines, classify_vertex_lines, latest_by_key, malformed_lines,
     parse_edge_lines, parse_vertex_lines)
+from graphloom.operators.random_walks import sampled_pagerank
 from graphloom.session import scratch_dir
+from graphloom.sources.rank_files import (
+    write_rank_distributions as write_rank_distributions_to)
 from graphloom.sources.tables import read_table
+from graphloom.sources.upsert import append_new, upsert_latest
 
 
 def article_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +293,6 @@ def article_link_analysis(spark: SparkSession, folder: str,
     quarantined lines, the settled top k and one rank distribution per
     damping value are written below it.
     """
-    from graphloom.sources.rank_files import write_rank_distributions
     g = article_graph(spark, folder)
     settled, sweep = run_analysis(g, k, max_iter, dampings=dampings)
     top = _settled_rows(settled, g.vertices)
@@ -300,7 +303,7 @@ def article_link_analysis(spark: SparkSession, folder: str,
         (malformed_link_lines(spark, folder)
          .write.mode("overwrite").parquet(f"{base}/quarantine/link_lines"))
         top.write.mode("overwrite").parquet(f"{base}/settled_top")
-        write_rank_distributions(sweep, f"{base}/distributions")
+        write_rank_distributions_to(sweep, f"{base}/distributions")
     return distribution_stats(sweep), top, sweep
 
 
@@ -308,9 +311,8 @@ def article_link_analysis(spark: SparkSession, folder: str,
 def write_rank_distributions(spark: SparkSession, folder: str,
                              output: str | None = None) -> DataFrame:
     """Write the damping sweep as one rank list per damping value."""
-    from graphloom.sources.rank_files import write_rank_distributions as _w
     target = output or scratch_dir(spark, "distributions")
-    return _w(damping_sweep(spark, folder), target)
+    return write_rank_distributions_to(damping_sweep(spark, folder), target)
 
 
 def article_link_analysis_job(spark: SparkSession, folder: str,
@@ -329,7 +331,6 @@ def article_ingest_job(spark: SparkSession, folder: str,
     what ``output/articles`` already holds, so re-running on the same lines
     or on lines already loaded leaves it unchanged.
     """
-    from graphloom.sources.upsert import upsert_latest
     target = output or scratch_dir(spark, "article-ingest")
     classified = classify_vertex_lines(article_lines(spark, folder))
     malformed_lines(classified).write.mode("overwrite").parquet(
@@ -346,7 +347,6 @@ def link_ingest_job(spark: SparkSession, folder: str,
     Malformed lines and links with an unknown endpoint are set aside.  Lines
     already in ``output/links`` (same ``line_id``) are not loaded again.
     """
-    from graphloom.sources.upsert import append_new
     target = output or scratch_dir(spark, "link-ingest")
     classified = classify_edge_lines(link_lines(spark, folder))
     malformed_lines(classified).write.mode("overwrite").parquet(
@@ -385,7 +385,6 @@ def approx_distinct_linkers(spark: SparkSession, folder: str,
 def approx_pagerank_sampled(spark: SparkSession, folder: str,
                             walks: int = 32) -> DataFrame:
     """PageRank of the articles estimated from random walks."""
-    from graphloom.operators.random_walks import sampled_pagerank
     g = article_graph(spark, folder)
     ranks = sampled_pagerank(g, walks=walks)
     return g.vertices.join(ranks, "id").select("id", "name", "pagerank")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from graphloom.operators.graph import (
     Graph, complete_vertices, display_label, join_side, known_edges, triplets)
+from graphloom.operators.messages import (
+    aggregate_messages as _agg, pregel as _pregel)
 from graphloom.operators.pagerank import pagerank
 from graphloom.operators.paths import (
     check_source, multi_source_costs, predecessor_tree, render_route,
@@ -272,7 +274,6 @@ def aggregate_messages(spark: SparkSession, folder: str) -> DataFrame:
     Sends each arc's weight to its head when the tail holds a value and the
     weight is known; messages are summed per receiving node.
     """
-    from graphloom.operators.messages import aggregate_messages as _agg
     g = node_graph(spark, folder)
     return _agg(g, F.col("value"),
                 message=F.col("weight").cast("bigint"),
@@ -288,7 +289,6 @@ def pregel(spark: SparkSession, folder: str) -> DataFrame:
     has none); heads keep the larger of their value and the best message.
     The result equals ``propagate_max``.
     """
-    from graphloom.operators.messages import pregel as _pregel
     g = node_graph(spark, folder)
     state, _rounds = _pregel(
         g, initial=F.col("value"), message=F.col("src_state"),
