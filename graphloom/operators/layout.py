@@ -49,26 +49,10 @@ class EdgeLayout:
             df.unpersist()
 
 
-# Target number of folded edge rows per partition of the laid-out edges.
-ROWS_PER_PARTITION = 1_000_000
 # Out-degree below which a source is never treated as hot.
 HOT_FLOOR = 10_000
 
 
-def loop_partitions(spark, pair_rows: int) -> int:
-    """Partition count for loop state and edges, sized from the data.
-
-    Loops are planned without adaptive execution (to keep state and edges
-    co-partitioned), so the partition count is chosen here instead: about
-    ``ROWS_PER_PARTITION`` edge rows each, at least the default parallelism,
-    at most the session's shuffle partition setting.
-    """
-    wanted = -(-pair_rows // ROWS_PER_PARTITION)
-    low = spark.sparkContext.defaultParallelism
-    high = max(low, shuffle_partitions(spark))
-    return max(low, min(high, wanted))
-
-
 def hot_threshold(edge_count: int, partitions: int, hot_factor: int = 4,
                   floor: int = 10_000) -> int:
     """Out-degree above which a source is split off as hot.
@@ -98,11 +82,12 @@ def layout_edges(edges: DataFrame, partitions: int | None = None,
     aggs = dict(pair_aggs or {"mult": F.count(F.lit(1))})
     names = list(aggs)
     agg_cols = [expr.alias(name) for name, expr in aggs.items()]
-    pairs, seen = cut_lineage_observed(
-        edges.groupBy("src", "dst")
-        .agg(*agg_cols, F.count(F.lit(1)).alias("_n")),
-        rows=F.count(F.lit(1)))
-    parts = partitions or loop_partitions(spark, int(seen["rows"] or 0))
+    # The loop uses the session's shuffle partition count: Spark reuses an
+    # existing hash partitioning for a join only when it has at least that
+    # many partitions, so any smaller count would re-shuffle the state.
+    parts = partitions or shuffle_partitions(spark)
+    pairs = cut_lineage(edges.groupBy("src", "dst")
+                        .agg(*agg_cols, F.count(F.lit(1)).alias("_n")))
     degrees, stats = cut_lineage_observed(
         pairs.groupBy("src").agg(F.sum("_n").alias("out_degree")),
         e=F.sum("out_degree"), m=F.max("out_degree"))
