@@ -170,7 +170,9 @@ def path_report(spark: SparkSession, folder: str,
     """Each node's route rendered with labels, with source and target labels."""
     g = path_graph(spark, folder)
     paths = _paths(g, source)
-    labels = _labels(g)
+    # Every route starts at the source, so its id is a hot join key; a
+    # measured, small label table is broadcast and the steps never shuffle.
+    labels = join_side(_labels(g))
     # The source exists (checked above), so this is exactly one label.
     source_label = labels.where(F.col("id") == F.lit(source)).first()["display"]
     routed = render_route(paths, labels).join(labels, "id", "left")

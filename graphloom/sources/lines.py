@@ -40,6 +40,38 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("int").alias("line_no"), "file_time", "line")
 
 
+def read_vertices(spark: SparkSession, path: str,
+                  strict: bool = False) -> DataFrame:
+    """``(id, name)`` from text files of ``id<whitespace>name`` lines.
+
+    Blank lines are skipped.  Lines without a name are left out; with
+    ``strict`` their presence is an error (one counting pass).
+    """
+    lines = read_text_files(spark, path)
+    if strict:
+        _fail_on_malformed(malformed_vertex_lines(lines), path)
+    return parse_vertex_lines(lines).select("id", "name")
+
+
+def read_edges(spark: SparkSession, path: str,
+               strict: bool = False) -> DataFrame:
+    """``(src, dst)`` from text files of two whitespace-separated ids a line.
+
+    Repeated lines and self-loops are kept.  Lines with one field or with
+    three or more are left out; with ``strict`` they are an error.
+    """
+    lines = read_text_files(spark, path)
+    if strict:
+        _fail_on_malformed(malformed_edge_lines(lines), path)
+    return parse_edge_lines(lines).select("src", "dst")
+
+
+def _fail_on_malformed(malformed: DataFrame, path: str) -> None:
+    bad = malformed.limit(1).collect()
+    if bad:
+        raise ValueError(f"malformed line in {path}: {bad[0]['line']!r}")
+
+
 def _vertex_status() -> F.Column:
     line = F.col("line")
     return (F.when(line.rlike(BLANK_LINE), "blank")

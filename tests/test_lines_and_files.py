@@ -107,3 +107,23 @@ def test_append_new_loads_each_key_once(spark):
     more = spark.createDataFrame([(2, "b"), (3, "c")], "line_id bigint, v string")
     table = append_new(spark, more, folder, "line_id")
     assert sorted(r["line_id"] for r in table.collect()) == [1, 2, 3]
+
+
+def test_text_file_readers(spark):
+    import pytest
+
+    from graphloom.sources.lines import read_edges, read_vertices
+    folder = tempfile.mkdtemp(prefix="text-")
+    with open(f"{folder}/vertices.txt", "w") as fh:
+        fh.write("10\tGraph theory\n007   Markov  chain\n\n  42 Walks \r\n")
+    with open(f"{folder}/edges.txt", "w") as fh:
+        fh.write("10\t007\n10 10\n\n42 10 9\n")
+    vertices = sorted(map(tuple, read_vertices(
+        spark, f"{folder}/vertices.txt").collect()))
+    assert vertices == [("007", "Markov  chain"), ("10", "Graph theory"),
+                        ("42", "Walks")]
+    edges = sorted(map(tuple, read_edges(spark, f"{folder}/edges.txt")
+                       .collect()))
+    assert edges == [("10", "007"), ("10", "10")]
+    with pytest.raises(ValueError):
+        read_edges(spark, f"{folder}/edges.txt", strict=True)
