@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import (
-    Graph, complete_vertices, dangling_edges, known_edges)
+    Graph, complete_vertices, dangling_edges, join_side, known_edges)
 from graphloom.operators.pagerank import (
     DEFAULT_RESET, SWEEP_DAMPINGS, pagerank, round_deltas, top_ranked)
 from graphloom.operators.pagerank import pagerank_to_tolerance as _to_tol
@@ -24,7 +24,7 @@ from graphloom.sources.lines import (
     classify_edge_lines, classify_vertex_lines, latest_by_key, malformed_lines,
     parse_edge_lines, parse_vertex_lines)
 from graphloom.operators.random_walks import sampled_pagerank
-from graphloom.session import scratch_dir
+from graphloom.session import cut_lineage, scratch_dir
 from graphloom.sources.rank_files import (
     write_rank_distributions as write_rank_distributions_to)
 from graphloom.sources.tables import read_table
@@ -150,36 +150,56 @@ def in_degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row profile of the loaded graph and of what loading set aside.
 
-    Each figure is a global aggregate of an already defined table; the line
-    tables are classified once each and the counts of their statuses come
-    from one grouped pass.
+    The link lines are read twice: one map-only pass classifies every line
+    and flags unknown endpoints against the (measured, broadcast when small)
+    article ids, giving malformed, blank, edge, self-loop and dangling counts
+    in one aggregate; a second pass folds the edges into distinct pairs,
+    from which the pair count and every vertex's in- and out-degree follow.
     """
-    g = article_graph(spark, folder)
-    deg = _degrees(g).agg(
+    articles = classify_vertex_lines(article_lines(spark, folder))
+    vertices = latest_by_key(articles.where(F.col("status") == "ok"), "id",
+                             "line_id", ["name"])
+    ids = join_side(vertices.select("id"))
+    links = (classify_edge_lines(link_lines(spark, folder))
+             .join(ids.select(F.col("id").alias("src"),
+                              F.lit(True).alias("_s")), "src", "left")
+             .join(ids.select(F.col("id").alias("dst"),
+                              F.lit(True).alias("_d")), "dst", "left"))
+    ok = F.col("status") == "ok"
+    known = ok & F.col("_s").isNotNull() & F.col("_d").isNotNull()
+
+    def count_if(cond) -> F.Column:
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    line_counts = links.agg(
+        count_if(known).alias("edges"),
+        count_if(known & (F.col("src") == F.col("dst"))).alias("self_loops"),
+        count_if(ok & ~known).alias("dangling"),
+        count_if(~F.col("status").isin("ok", "blank")).alias("malformed"),
+        count_if(F.col("status") == "blank").alias("blank"))
+    article_counts = articles.agg(
+        count_if(F.col("status") == "one_field").alias("malformed"),
+        count_if(F.col("status") == "blank").alias("blank"))
+    pairs = cut_lineage(links.where(known).groupBy("src", "dst")
+                        .agg(F.count(F.lit(1)).alias("n")))
+    pair_count = pairs.agg(F.count(F.lit(1)).alias("distinct_pairs"))
+    ends = pairs.select(
+        F.explode(F.array(
+            F.struct(F.col("src").alias("id"), F.lit(1).alias("o"),
+                     F.lit(0).alias("i")),
+            F.struct(F.col("dst").alias("id"), F.lit(0).alias("o"),
+                     F.lit(1).alias("i")))).alias("e")).select("e.*")
+    touched = ends.groupBy("id").agg(F.max("o").alias("o"),
+                                     F.max("i").alias("i"))
+    # o / i: the vertex has an out- / in-edge; NULL when no edge touches it.
+    per_vertex = ids.select("id").join(touched, "id", "left").agg(
         F.count(F.lit(1)).alias("vertices"),
-        F.sum(F.when((F.col("out_degree") == 0) & (F.col("in_degree") > 0),
-                     1).otherwise(0)).cast("bigint").alias("sinks"),
-        F.sum(F.when((F.col("out_degree") == 0) & (F.col("in_degree") == 0),
-                     1).otherwise(0)).cast("bigint").alias("isolated"))
-    edges = g.edges.agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.sum(F.when(F.col("src") == F.col("dst"), 1).otherwise(0))
-        .cast("bigint").alias("self_loops"))
-    pairs = g.edges.select("src", "dst").distinct().agg(
-        F.count(F.lit(1)).alias("distinct_pairs"))
-    dangling = dangling_links(spark, folder).agg(
-        F.count(F.lit(1)).alias("dangling"))
-    statuses = (classify_vertex_lines(article_lines(spark, folder))
-                .select("status")
-                .unionByName(classify_edge_lines(link_lines(spark, folder))
-                             .select("status"))
-                .agg(F.sum(F.when(~F.col("status").isin("ok", "blank"), 1)
-                           .otherwise(0)).cast("bigint").alias("malformed"),
-                     F.sum(F.when(F.col("status") == "blank", 1).otherwise(0))
-                     .cast("bigint").alias("blank")))
-    return combine_rows([deg, edges, pairs, dangling, statuses], [
-        "vertices", "edges", "self_loops", "distinct_pairs", "sinks",
-        "isolated", "dangling", "malformed", "blank"])
+        count_if((F.col("o") == 0) & (F.col("i") == 1)).alias("sinks"),
+        count_if(F.col("o").isNull()).alias("isolated"))
+    return combine_rows(
+        [per_vertex, line_counts, article_counts, pair_count],
+        ["vertices", "edges", "self_loops", "distinct_pairs", "sinks",
+         "isolated", "dangling", "malformed", "blank"])
 
 
 def combine_rows(parts: list[DataFrame], columns: list[str]) -> DataFrame:
@@ -224,11 +244,21 @@ def top_articles_with_degrees(spark: SparkSession, folder: str,
                               k: int = 10) -> DataFrame:
     """Top articles with their in- and out-degrees."""
     g = article_graph(spark, folder)
-    top = top_ranked(pagerank(g).select("id", "name", "pagerank"), k,
-                     extra=["name"])
-    return (top.join(in_degrees(g), "id").join(out_degrees(g), "id")
-            .select("position", "id", "name", "pagerank", "in_degree",
-                    "out_degree"))
+    top = cut_lineage(top_ranked(pagerank(g).select("id", "name", "pagerank"),
+                                 k, extra=["name"]))
+    # At most k ids: broadcast them and count only the edges that touch them.
+    top_ids = F.broadcast(top.select("id"))
+    touching = g.edges.join(top_ids.select(F.col("id").alias("src")), "src",
+                            "left_semi").select(F.col("src").alias("id"))
+    outs = touching.groupBy("id").agg(F.count(F.lit(1)).alias("out_degree"))
+    ins = (g.edges.join(top_ids.select(F.col("id").alias("dst")), "dst",
+                        "left_semi")
+           .groupBy(F.col("dst").alias("id"))
+           .agg(F.count(F.lit(1)).alias("in_degree")))
+    return (top.join(ins, "id", "left").join(outs, "id", "left")
+            .select("position", "id", "name", "pagerank",
+                    F.coalesce("in_degree", F.lit(0)).alias("in_degree"),
+                    F.coalesce("out_degree", F.lit(0)).alias("out_degree")))
 
 
 def rank_stabilization(spark: SparkSession, folder: str, k: int = 10,
