@@ -123,3 +123,8 @@ def rank_quantiles(values: DataFrame, quantiles=(0.5, 0.9, 0.99),
             .agg(F.count(F.lit(1)).alias("n"), pct.alias("_q"))
             .select("damping", "n",
                     *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
+
+
+def read_rank_distributions(spark: SparkSession, path: str) -> DataFrame:
+    """``(damping, pagerank)`` of every distribution stored below ``path``."""
+    return read_rank_files(spark, path).select("damping", "pagerank")

@@ -11,7 +11,8 @@ from graphloom.sources.lines import (
     classify_edge_lines, classify_vertex_lines, parse_edge_lines,
     parse_vertex_lines)
 from graphloom.sources.rank_files import (
-    classify_rank_dumps, read_rank_files, write_rank_distributions)
+    classify_rank_dumps, read_rank_distributions, read_rank_files,
+    write_rank_distributions)
 from graphloom.sources.upsert import append_new, upsert_latest
 
 
@@ -60,7 +61,7 @@ def test_rank_files_round_trip(spark):
     back = sorted((r["damping"], r["pagerank"])
                   for r in read_rank_files(spark, folder).collect())
     assert back == [(0.7, 1e-7), (0.7, 1.9999999), (0.85, 0.5), (0.85, 1.5)]
-    stats = distribution_stats(read_rank_files(spark, folder)).where(
+    stats = distribution_stats(read_rank_distributions(spark, folder)).where(
         F.col("damping") == 0.85).first()
     assert (stats["n"], stats["mean"], stats["stddev_normalized"]) == (
         2, 1.0, 0.25)
