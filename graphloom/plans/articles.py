@@ -19,7 +19,7 @@ from graphloom.operators.pagerank import pagerank_to_tolerance as _to_tol
 from graphloom.operators.ranking import (
     damping_sweep as _sweep, distribution_stats, rank_stabilization as _settle,
     run_analysis, top_per_group)
-from graphloom.operators.degrees import in_degrees, out_degrees
+from graphloom.operators.degrees import degrees, in_degrees, out_degrees
 from graphloom.sources.lines import (
     classify_edge_lines, classify_vertex_lines, latest_by_key, malformed_lines,
     parse_edge_lines, parse_vertex_lines)
@@ -114,10 +114,8 @@ def article_in_degree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _degrees(g: Graph) -> DataFrame:
-    """``id, name, in_degree, out_degree`` of every vertex."""
-    return (g.vertices
-            .join(in_degrees(g), "id")
-            .join(out_degrees(g), "id"))
+    """``id, name, in_degree, out_degree`` of every vertex, in one pass."""
+    return g.vertices.join(degrees(g), "id")
 
 
 def sink_articles(spark: SparkSession, folder: str) -> DataFrame:
