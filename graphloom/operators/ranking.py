@@ -25,7 +25,7 @@ class Stabilization:
 
 def _top_rows(loop: PageRankLoop, slot: int, k: int,
               totals: list[float]) -> list:
-    """The ``k`` top rows of one rank column; only k rows reach the driver."""
+    """The ``k`` top rows of one rank column; only k rows reach the Spark driver."""
     ranks = loop.scaled(totals).select(
         "id", F.col(loop.rank_col(slot)).alias("pagerank"))
     return sorted(top_ranked(ranks, k).collect(), key=lambda r: r["position"])
@@ -42,7 +42,7 @@ def run_analysis(g: Graph, k: int = 10, max_iter: int = 19,
     every damping value after ``sweep_iterations`` rounds.  Both are columns
     of one PageRank state, so the loop runs ``max(settle round,
     sweep_iterations)`` rounds in total instead of one run per candidate and
-    per damping.  Only the k top ids of each round reach the driver.
+    per damping.  Only the k top ids of each round reach the Spark driver.
 
     Returns the settling outcome and the sweep as ``(damping, id, pagerank)``
     (or ``None`` when ``dampings`` is None).

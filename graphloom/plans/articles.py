@@ -261,7 +261,7 @@ def top_articles_with_degrees(spark: SparkSession, folder: str,
 
 def rank_stabilization(spark: SparkSession, folder: str, k: int = 10,
                        max_iter: int = 19) -> DataFrame:
-    """Settled round count, verdict and the top ``k`` of that round."""
+    """Settled round count, whether it converged, and that round's top ``k``."""
     g = article_graph(spark, folder)
     settled = _settle(g, k, max_iter)
     return _settled_rows(settled, g.vertices)
@@ -302,7 +302,7 @@ def pagerank_round_deltas(spark: SparkSession, folder: str,
 def pagerank_to_tolerance(spark: SparkSession, folder: str,
                           tol: float = 1e-6,
                           max_rounds: int = 200) -> DataFrame:
-    """Ranks run to a tolerance, with the rounds needed and the verdict."""
+    """Ranks run to a tolerance, with the rounds needed and whether it converged."""
     ranks, rounds, converged = _to_tol(article_graph(spark, folder),
                                        tol=tol, max_rounds=max_rounds)
     return ranks.select("id", "pagerank",

@@ -212,7 +212,7 @@ def test_top_ranked_breaks_ties_by_id(spark):
     assert [r["position"] for r in top] == list(range(1, 8))
 
 
-def test_rank_stabilization_and_verdict(spark):
+def test_rank_stabilization_and_convergence_flag(spark):
     g = social(spark)
     settled = rank_stabilization(g, 10, 19)
     assert (settled.iterations, settled.converged) == (14, True)
