@@ -106,10 +106,12 @@ def article_graph(spark: SparkSession, folder: str) -> Graph:
 
 
 def article_out_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """Outgoing links of every article, zero included."""
     return out_degrees(article_graph(spark, folder))
 
 
 def article_in_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming links of every article, zero included."""
     return in_degrees(article_graph(spark, folder))
 
 
