@@ -126,13 +126,15 @@ def triplets(g: Graph, src_prefix: str = "src_",
     """Each edge with the attributes of both endpoints, flattened.
 
     Vertex attribute ``a`` appears as ``src_a`` and ``dst_a``.  Only edges
-    with two known endpoints appear (inner joins).
+    with two known endpoints appear (inner joins).  The vertex table is
+    measured once and broadcast when small, so the edges are not shuffled.
     """
     attrs = [c for c in g.vertices.columns if c != "id"]
-    src_side = g.vertices.select(
+    vertices = join_side(g.vertices)
+    src_side = vertices.select(
         F.col("id").alias("src"),
         *[F.col(a).alias(src_prefix + a) for a in attrs])
-    dst_side = g.vertices.select(
+    dst_side = vertices.select(
         F.col("id").alias("dst"),
         *[F.col(a).alias(dst_prefix + a) for a in attrs])
     return g.edges.join(src_side, "src").join(dst_side, "dst")

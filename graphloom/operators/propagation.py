@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.frontier import ACTIVE, RelaxResult, null_or, relax
-from graphloom.operators.graph import Graph
+from graphloom.operators.graph import Graph, join_side
 from graphloom.operators.layout import layout_edges
 
 
@@ -46,7 +46,7 @@ def max_value_messages(g: Graph, value_col: str = "value") -> DataFrame:
     holds NULL or less; each receiving vertex keeps its largest offer.
     Self-loops never offer (a value is never more than itself).
     """
-    v = g.vertices.select("id", F.col(value_col).alias("value"))
+    v = join_side(g.vertices.select("id", F.col(value_col).alias("value")))
     offers = (g.edges.select("src", "dst")
               .join(v.withColumnRenamed("id", "src")
                     .withColumnRenamed("value", "src_value"), "src")

@@ -143,7 +143,7 @@ def social_graph_job(spark: SparkSession, folder: str,
     target = output or scratch_dir(spark, "social")
     rejected_relationships(spark, folder).write.mode("overwrite").parquet(
         f"{target}/quarantine/relationships")
-    p = persons(spark, folder)
+    p = join_side(persons(spark, folder))
     src = p.select(F.col("person_id").alias("src"),
                    F.col("name").alias("src_name"),
                    F.col("age").alias("src_age"))
