@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import Graph
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, cut_lineage_observed
 
 
 def aggregate_messages(g: Graph, state: Column, message: Column,
@@ -59,7 +59,8 @@ def pregel(g: Graph, initial: Column, message: Column,
     ``initial`` gives each vertex's starting state from its columns;
     ``update(state, msg)`` is the vertex program applied to vertices that
     received a message.  Returns ``((id, state), rounds run)``.  Each round is
-    checkpointed, so the plan stays one round deep.
+    checkpointed, so the plan stays one round deep; the same job counts the
+    vertices that received a message.
     """
     state = cut_lineage(g.vertices.select(
         "id", initial.alias("_state"), F.lit(True).alias("_active")))
@@ -70,13 +71,14 @@ def pregel(g: Graph, initial: Column, message: Column,
                       message, merge, where)
         joined = state.join(msgs, "id", "left")
         got = F.col("msg").isNotNull()
-        nxt = cut_lineage(joined.select(
-            "id",
-            F.when(got, update(F.col("_state"), F.col("msg")))
-            .otherwise(F.col("_state")).alias("_state"),
-            got.alias("_active")))
+        state, seen = cut_lineage_observed(
+            joined.select(
+                "id",
+                F.when(got, update(F.col("_state"), F.col("msg")))
+                .otherwise(F.col("_state")).alias("_state"),
+                got.alias("_active")),
+            active=F.sum(F.col("_active").cast("long")))
         rounds += 1
-        state = nxt
-        if state.where(F.col("_active")).limit(1).count() == 0:
+        if not seen["active"]:
             break
     return state.select("id", F.col("_state").alias("state")), rounds
