@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.layout import EdgeLayout, frontier_messages
-from graphloom.session import cut_lineage, cut_lineage_observed
+from graphloom.session import cut_lineage_observed
 
 ACTIVE = "_active"
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -55,8 +55,10 @@ def relax(layout: EdgeLayout, state: DataFrame, value: str,
     """
     all_keys = list(keys) + ["id"]
     parts = layout.partitions
-    state = cut_lineage(state.repartition(parts, *all_keys))
-    active = state.where(F.col(ACTIVE)).count()
+    state, seen = cut_lineage_observed(
+        state.repartition(parts, *all_keys),
+        active=F.sum(F.col(ACTIVE).cast("long")))
+    active = int(seen["active"] or 0)
     rounds = 0
     while active:
         if max_rounds is not None and rounds >= max_rounds:
