@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators.graph import Graph
 from graphloom.operators.pagerank import (
-    DEFAULT_RESET, SWEEP_DAMPINGS, PageRankLoop, reset_for, top_ranked,
-    unpivot_ranks)
+    DEFAULT_RESET, SWEEP_DAMPINGS, PageRankLoop, reset_for, unpivot_ranks)
 from graphloom.session import cut_lineage
 
 
@@ -28,7 +27,12 @@ def _top_rows(loop: PageRankLoop, slot: int, k: int,
     """The ``k`` top rows of one rank column; only k rows reach the Spark driver."""
     ranks = loop.scaled(totals).select(
         "id", F.col(loop.rank_col(slot)).alias("pagerank"))
-    return sorted(top_ranked(ranks, k).collect(), key=lambda r: r["position"])
+    # orderBy + limit plans as a top-k that returns its k rows in order, so
+    # the positions are just their order.
+    ordered = (ranks.orderBy(F.round("pagerank", 9).desc(), F.col("id").asc())
+               .limit(k).collect())
+    return [{"position": i + 1, "id": r["id"], "pagerank": r["pagerank"]}
+            for i, r in enumerate(ordered)]
 
 
 def run_analysis(g: Graph, k: int = 10, max_iter: int = 19,
