@@ -8,6 +8,8 @@ return the final table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -328,16 +330,23 @@ def article_link_analysis(spark: SparkSession, folder: str,
     top = _settled_rows(settled, g.vertices)
     if output:
         base = output.rstrip("/")
-        (malformed_article_lines(spark, folder)
-         .write.mode("overwrite").parquet(f"{base}/quarantine/article_lines"))
-        (malformed_link_lines(spark, folder)
-         .write.mode("overwrite").parquet(f"{base}/quarantine/link_lines"))
-        top.write.mode("overwrite").parquet(f"{base}/settled_top")
-        write_rank_distributions_to(sweep, f"{base}/distributions")
+        writes = [
+            lambda: malformed_article_lines(spark, folder).write.mode(
+                "overwrite").parquet(f"{base}/quarantine/article_lines"),
+            lambda: malformed_link_lines(spark, folder).write.mode(
+                "overwrite").parquet(f"{base}/quarantine/link_lines"),
+            lambda: top.write.mode("overwrite").parquet(f"{base}/settled_top"),
+            lambda: write_rank_distributions_to(sweep,
+                                                f"{base}/distributions"),
+        ]
+        # Independent outputs: submitted together, their jobs share the
+        # cluster instead of running one after another.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for future in [pool.submit(w) for w in writes]:
+                future.result()
     return distribution_stats(sweep), top, sweep
 
 
-
 def write_rank_distributions(spark: SparkSession, folder: str,
                              output: str | None = None) -> DataFrame:
     """Write the damping sweep as one rank list per damping value."""

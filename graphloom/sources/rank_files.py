@@ -8,6 +8,8 @@ distribution.  Readers accept both plain files and such folders.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,10 +85,16 @@ def write_rank_distributions(ranks: DataFrame, path: str) -> DataFrame:
                       .alias("file_name"), "values"))
     written = counts.collect()
     base = path.rstrip("/")
-    for row in written:
+
+    def write_one(row) -> None:
         (ranks.where(F.col("damping") == F.lit(row["damping"]))
          .select(F.col("pagerank").cast("string").alias("value"))
          .write.mode("overwrite").text(f"{base}/{row['file_name']}"))
+
+    # One job per damping value, submitted together so that Spark's scheduler
+    # can run their tasks side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(written))) as pool:
+        list(pool.map(write_one, written))
     return ranks.sparkSession.createDataFrame(
         [(r["damping"], r["file_name"], r["values"]) for r in written],
         "damping double, file_name string, values bigint")
