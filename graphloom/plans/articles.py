@@ -401,24 +401,30 @@ def link_ingest_job(spark: SparkSession, folder: str,
 
 def approx_distinct_linkers(spark: SparkSession, folder: str,
                             rsd: float = 0.01,
-                            exact_below: int = 64) -> DataFrame:
+                            heavy_edges: int = 10_000) -> DataFrame:
     """Approximate count of distinct linking articles per linked article.
 
-    A HyperLogLog++ sketch per target (``approx_count_distinct``) keeps memory
-    per group fixed however many sources link to a hub.  Targets whose
-    estimate is small are recounted exactly from distinct ``(dst, src)``
-    pairs, so small counts carry no sketch error.
+    Targets are split by their number of incoming edges.  Ordinary targets
+    (at most ``heavy_edges`` edges) are counted exactly from distinct
+    ``(dst, src)`` pairs, a two-level aggregate whose shuffles are spread by
+    both ids.  Heavy targets, at most ``edges / heavy_edges`` of them, get a
+    HyperLogLog++ sketch (``approx_count_distinct``), so a hub linked from
+    billions of sources never ships its distinct pairs; the sketch memory is
+    paid only for those few groups.
     """
     edges = link_graph_edges(spark, folder).select("src", "dst")
-    est = (edges.groupBy(F.col("dst").alias("id"))
-           .agg(F.approx_count_distinct("src", rsd).alias("estimate")))
-    small = est.where(F.col("estimate") <= exact_below).select("id")
-    exact = (edges.select(F.col("dst").alias("id"), "src")
-             .join(small, "id", "left_semi").distinct()
-             .groupBy("id").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "id", "left")
-            .select("id", F.coalesce("exact", "estimate")
-                    .alias("distinct_sources")))
+    per_target = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+    heavy = join_side(per_target.where(F.col("n") > heavy_edges)
+                      .select("dst"))
+    light_edges = edges.join(heavy, "dst", "left_anti")
+    exact = (light_edges.distinct()
+             .groupBy(F.col("dst").alias("id"))
+             .agg(F.count(F.lit(1)).alias("distinct_sources")))
+    sketched = (edges.join(heavy, "dst", "left_semi")
+                .groupBy(F.col("dst").alias("id"))
+                .agg(F.approx_count_distinct("src", rsd)
+                     .alias("distinct_sources")))
+    return exact.unionByName(sketched)
 
 
 def approx_pagerank_sampled(spark: SparkSession, folder: str,
