@@ -113,7 +113,8 @@ def complete_vertices(vertices: DataFrame, edges: DataFrame,
     attrs = [c for c in vertices.columns if c != "id"]
     mentioned = (edges.select(F.explode(F.array("src", "dst")).alias("id"))
                  .distinct())
-    extra = mentioned.join(vertices.select("id"), "id", "left_anti")
+    extra = mentioned.join(join_side(vertices.select("id")), "id",
+                           "left_anti")
     fill = [defaults.get(c, F.lit(None)).cast(vertices.schema[c].dataType)
             .alias(c) for c in attrs]
     return (vertices.withColumn("known", F.lit(True))
