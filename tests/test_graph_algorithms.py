@@ -267,3 +267,14 @@ def test_known_edges_keeps_parallel_edges_and_loops(spark):
     e = spark.createDataFrame([("x", "y"), ("x", "y"), ("y", "y"),
                                ("x", "z")], "src string, dst string")
     assert known_edges(v, e).count() == 3
+
+
+def test_settled_round_equals_a_fresh_run(spark):
+    g = social(spark)
+    settled = rank_stabilization(g, 10, 19)
+    fresh = top_ranked(pagerank(g, settled.iterations), 10)
+    got = [(r["id"], round(r["pagerank"], 9))
+           for r in settled.top.orderBy("position").collect()]
+    want = [(r["id"], round(r["pagerank"], 9))
+            for r in fresh.orderBy("position").collect()]
+    assert got == want

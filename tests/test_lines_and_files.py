@@ -128,3 +128,14 @@ def test_text_file_readers(spark):
     assert edges == [("10", "007"), ("10", "10")]
     with pytest.raises(ValueError):
         read_edges(spark, f"{folder}/edges.txt", strict=True)
+
+
+def test_missing_distribution_leaves_others_unchanged(spark):
+    from graphloom.sources.rank_files import read_rank_dumps
+    rows = [(0, "d/dist_0.70.txt", 1, "0.5"), (1, "d/dist_0.70.txt", 2, "1.5"),
+            (2, "d/dist_0.90.txt", 1, "2.0"), (3, "d/dist_0.90.txt", 2, "x")]
+    df = spark.createDataFrame(rows, "dump_line_id bigint, file_path string, "
+                                     "line_no int, line string")
+    stats = {r["damping"]: (r["n"], r["mean"], r["stddev_normalized"])
+             for r in distribution_stats(read_rank_dumps(df)).collect()}
+    assert stats == {0.7: (2, 1.0, 0.25), 0.9: (1, 2.0, 0.0)}
