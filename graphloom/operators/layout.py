@@ -66,7 +66,7 @@ def hot_threshold(edge_count: int, partitions: int, hot_factor: int = 4,
 def layout_edges(edges: DataFrame, partitions: int | None = None,
                  pair_aggs: dict | None = None, hot_factor: int = 4,
                  floor: int | None = None) -> EdgeLayout:
-    """Fold parallel edges, split hot sources and persist both parts.
+    """Fold parallel edges, split hot sources and checkpoint both parts.
 
     ``pair_aggs`` maps output names to aggregate expressions over the edge
     columns, evaluated per ``(src, dst)`` pair; the default is the
