@@ -57,7 +57,7 @@ class PageRankLoop:
     ``state`` holds ``id`` and one column ``rank_<i>`` per reset probability
     (and ``prev_<i>`` when ``track_change`` is set).  A vertex's new rank
     depends only on its incoming messages, so a round joins the combined
-    messages to a cached, id-partitioned table of vertex ids rather than to
+    messages to a checkpointed, id-partitioned table of vertex ids rather than to
     the previous state: each round's plan refers to the previous round once.
     Every round is checkpointed; the same job observes the column totals.
     """
