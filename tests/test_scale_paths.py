@@ -84,3 +84,21 @@ def test_edge_table_is_one_map_stage(spark, small):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scan and all("ReadSchema: struct<line_id:bigint,line:string>" in s
                         for s in scan)
+
+
+def test_per_group_top_k_is_limited_before_the_shuffle(spark):
+    from graphloom.operators.ranking import top_per_group
+    ranks = spark.range(1000).select(
+        (F.col("id") % 6).cast("double").alias("damping"),
+        F.col("id").cast("string").alias("id"),
+        F.rand(3).alias("pagerank"))
+    top = top_per_group(ranks, "damping", 10)
+    conf = spark.conf
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = top._jdf.queryExecution().executedPlan().toString()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", "true")
+    below_exchange = plan.split("Exchange hashpartitioning")[1]
+    assert "WindowGroupLimit" in below_exchange
+    assert top.count() == 60
