@@ -11,7 +11,11 @@ the round survive executor loss.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -73,6 +77,55 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         "graph jobs checkpoint every round there")
 
 
+_settings_lock = threading.Lock()
+# session -> setting -> (holders, value before the first of them)
+_held_settings: WeakKeyDictionary = WeakKeyDictionary()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str
+                    ) -> Iterator[None]:
+    """Hold ``key`` at ``value`` while the block runs, from any thread.
+
+    Concurrent blocks that hold the same setting share it: the first one
+    stores the previous value and the last one to leave restores it.
+    """
+    with _settings_lock:
+        held = _held_settings.setdefault(spark, {})
+        holders, before = held.get(key, (0, None))
+        if holders == 0:
+            before = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+        held[key] = (holders + 1, before)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            holders, before = held[key]
+            held[key] = (holders - 1, before)
+            if holders == 1:
+                if before is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back.
+
+    The table cuts the lineage and survives lost executors, like a
+    checkpoint, but is compressed and columnar.  Shuffle files of the job that
+    wrote it are dropped as soon as it ends.  ``name`` only labels the folder.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    with session_setting(
+            spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+            "true"):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the checkpoint folder and return the new frame.
 
@@ -81,16 +134,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     the edges (partitioned by source) in the next round, and the round's only
     exchange is the map-side-combined message shuffle.  Spark records that
     partitioning only for a plan that is not adaptive, so this one job is
-    planned with adaptive execution off; the setting is restored at once.
+    planned with adaptive execution off; the setting is restored when the
+    last concurrent call ends.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    conf = df.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.enabled", "true")
-    conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with session_setting(df.sparkSession, "spark.sql.adaptive.enabled",
+                         "false"):
         return df.checkpoint(eager=True)
-    finally:
-        conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def cut_lineage_observed(df: DataFrame, **metrics: Column

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
 from graphloom.session import (
-    cut_lineage, cut_lineage_observed, ensure_checkpoint_dir)
+    cut_lineage, cut_lineage_observed, ensure_checkpoint_dir, materialize)
 
 
 def test_checkpoint_restores_adaptive_setting(spark):
@@ -30,3 +32,21 @@ def test_observed_metrics_come_with_the_checkpoint(spark):
 def test_checkpoint_folder_comes_from_the_session(spark):
     folder = ensure_checkpoint_dir(spark)
     assert folder and folder == spark.sparkContext.getCheckpointDir()
+
+
+def test_concurrent_lineage_cuts_restore_adaptive_execution(spark):
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    frames = [spark.range(100).withColumn("x", F.lit(i)) for i in range(12)]
+    with ThreadPoolExecutor(4) as pool:
+        counts = [df.count() for df in pool.map(cut_lineage, frames)]
+    assert counts == [100] * 12
+    assert spark.conf.get(key) == before
+
+
+def test_materialized_table_keeps_rows_and_schema_when_empty(spark):
+    df = spark.range(5).select("id", F.lit(None).cast("string").alias("t"))
+    assert materialize(df, "five").count() == 5
+    empty = materialize(df.where("id > 9"), "none")
+    assert empty.count() == 0
+    assert empty.columns == ["id", "t"]
