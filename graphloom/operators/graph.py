@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, materialize
 
 # Largest measured size of a table that joins may broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -39,11 +39,24 @@ def property_graph(vertices: DataFrame, edges: DataFrame) -> Graph:
     Algorithms only ever see edges whose ``src`` and ``dst`` are vertex ids.
     The id table is measured once: if it is small it is broadcast to the
     edges, which are then filtered in place; a large one is shuffled, and a
-    hub endpoint is split by the adaptive skew-join rule.
+    hub endpoint is split by the adaptive skew-join rule.  A NULL or repeated
+    vertex id is an error: every algorithm relies on one row per vertex.
     """
+    require_unique_ids(vertices)
     return Graph(vertices, known_edges(vertices, edges))
 
 
+def require_unique_ids(vertices: DataFrame) -> None:
+    """Raise ``ValueError`` for a NULL id or one that several rows share."""
+    bad = (vertices.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+           .where(F.col("id").isNull() | (F.col("rows") > 1)).limit(1)
+           .collect())
+    if bad:
+        raise ValueError(
+            f"vertex id {bad[0]['id']!r} is on {bad[0]['rows']} row(s); ids "
+            "must be unique and not NULL")
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Bytes of ``df``'s rows, measured (strings by their UTF-8 length)."""
     sizes = []
@@ -57,7 +70,16 @@ def measured_bytes(df: DataFrame) -> int:
     return int(df.agg(F.sum(row)).first()[0] or 0)
 
 
-def join_side(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def measured_side(df: DataFrame, limit: int | None = None
+                  ) -> tuple[DataFrame, bool]:
+    """``join_side`` that also tells whether the table is broadcast."""
+    df = cut_lineage(df)
+    limit = BROADCAST_LIMIT_BYTES if limit is None else limit
+    small = measured_bytes(df) <= limit
+    return (F.broadcast(df) if small else df), small
+
+
+def join_side(df: DataFrame, limit: int | None = None) -> DataFrame:
     """``df`` materialised once and marked for broadcast if it is small.
 
     The table is checkpointed (so it is computed once however often it is
@@ -66,34 +88,47 @@ def join_side(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     execution splits skewed keys.  Broadcasting a measured side spares the
     large side its shuffle entirely.
     """
-    df = cut_lineage(df)
-    return F.broadcast(df) if measured_bytes(df) <= limit else df
+    return measured_side(df, limit)[0]
 
 
-def known_edges(vertices: DataFrame, edges: DataFrame,
-                ids: DataFrame | None = None) -> DataFrame:
+def known_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges whose two endpoints are both vertex ids.
 
-    ``ids`` may pass an already prepared id table (see ``join_side``).
+    When the ids are too many to broadcast, the joins shuffle the edges by
+    endpoint and a hub's edges meet in one partition.  Only adaptive execution
+    splits it, so the result is then written at once, before a loop that runs
+    without adaptive execution can pick the join up.
     """
-    ids = ids if ids is not None else join_side(vertices.select("id"))
-    return (edges
-            .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-            .select(*edges.columns))
+    ids, small = measured_side(vertices.select("id"))
+    known = (edges
+             .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+             .select(*edges.columns))
+    return known if small else materialize(known, "known-edges")
+
+
+def flag_endpoints(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``src_known`` and ``dst_known``: whether ``ids`` has the endpoint.
+
+    Joins with many ids are written at once, for the reason given in
+    ``known_edges``.
+    """
+    ids, small = measured_side(ids)
+    flagged = edges
+    for end in ("src", "dst"):
+        flagged = flagged.join(
+            ids.select(F.col("id").alias(end),
+                       F.lit(True).alias(f"_{end}")), end, "left")
+    flagged = flagged.select(
+        *edges.columns, F.col("_src").isNotNull().alias("src_known"),
+        F.col("_dst").isNotNull().alias("dst_known"))
+    return flagged if small else materialize(flagged, "flagged-edges")
 
 
 def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges with at least one unknown endpoint, and which end is missing."""
-    ids = join_side(vertices.select("id"))
-    flagged = (edges
-               .join(ids.select(F.col("id").alias("src"),
-                                F.lit(True).alias("_src_ok")), "src", "left")
-               .join(ids.select(F.col("id").alias("dst"),
-                                F.lit(True).alias("_dst_ok")), "dst", "left"))
-    src_ok = F.coalesce(F.col("_src_ok"), F.lit(False))
-    dst_ok = F.coalesce(F.col("_dst_ok"), F.lit(False))
-    return (flagged
+    src_ok, dst_ok = F.col("src_known"), F.col("dst_known")
+    return (flag_endpoints(edges, vertices.select("id"))
             .where(~(src_ok & dst_ok))
             .withColumn("missing",
                         F.when(~src_ok & ~dst_ok, "both")
@@ -141,14 +176,6 @@ def triplets(g: Graph, src_prefix: str = "src_",
     return g.edges.join(src_side, "src").join(dst_side, "dst")
 
 
-def label_vertices(df: DataFrame, labels: DataFrame, id_col: str = "id",
-                   label_col: str = "label", alias: str = "label") -> DataFrame:
-    """Look up the display label of ``df[id_col]`` in ``labels(id, label)``."""
-    lookup = labels.select(F.col("id").alias(id_col),
-                           F.col(label_col).alias(alias))
-    return df.join(lookup, id_col, "left")
-
-
 def display_label(label: Column, vertex_id: Column) -> Column:
     """The stored label, or the id in decimal when the label is NULL."""
     return F.coalesce(label, vertex_id.cast("string"))

@@ -44,10 +44,6 @@ class EdgeLayout:
     edge_count: int
     hot_count: int
 
-    def release(self) -> None:
-        for df in (self.cold, self.hot, self.hot_ids):
-            df.unpersist()
-
 
 # Out-degree below which a source is never treated as hot.
 HOT_FLOOR = 10_000

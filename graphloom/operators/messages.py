@@ -62,12 +62,14 @@ def pregel(g: Graph, initial: Column, message: Column,
     checkpointed, so the plan stays one round deep; the same job counts the
     vertices that received a message.
     """
+    # Laid out once by sender: every round reuses it without another scan.
+    edges = cut_lineage(g.edges.repartition("src"))
     state = cut_lineage(g.vertices.select(
         "id", initial.alias("_state"), F.lit(True).alias("_active")))
     rounds = 0
     while max_iter is None or rounds < max_iter:
         senders = state.where(F.col("_active")).select("id", "_state")
-        msgs = _round(g.edges, senders, state.select("id", "_state"),
+        msgs = _round(edges, senders, state.select("id", "_state"),
                       message, merge, where)
         joined = state.join(msgs, "id", "left")
         got = F.col("msg").isNotNull()

@@ -170,9 +170,6 @@ class PageRankLoop:
                         .alias(self.rank_col(i)))
         return self.state.select(*cols)
 
-    def release(self) -> None:
-        self.layout.release()
-
 
 def pagerank(g: Graph, iterations: int = 11, reset_prob: float = DEFAULT_RESET,
              normalize: bool = True) -> DataFrame:
@@ -182,7 +179,6 @@ def pagerank(g: Graph, iterations: int = 11, reset_prob: float = DEFAULT_RESET,
         loop.step()
     ranks = cut_lineage(loop.scaled(normalize=normalize)
                         .select("id", F.col("rank_0").alias("pagerank")))
-    loop.release()
     return g.vertices.join(ranks, "id")
 
 
@@ -196,7 +192,6 @@ def pagerank_multi(g: Graph, resets: list[float], iterations: int = 11,
     for _ in range(iterations):
         loop.step()
     wide = cut_lineage(loop.scaled(normalize=normalize))
-    loop.release()
     return unpivot_ranks(wide, len(resets))
 
 
@@ -225,7 +220,6 @@ def pagerank_to_tolerance(g: Graph, reset_prob: float = DEFAULT_RESET,
     ranks = cut_lineage(loop.scaled(normalize=normalize)
                         .select("id", F.col("rank_0").alias("pagerank")))
     rounds = loop.rounds_done
-    loop.release()
     return g.vertices.join(ranks, "id"), rounds, converged
 
 
@@ -237,7 +231,6 @@ def round_deltas(g: Graph, rounds: int = 19,
     for _ in range(rounds):
         loop.step()
         out.append(loop.change_stats(0))
-    loop.release()
     return out
 
 

@@ -53,7 +53,6 @@ def shortest_path_costs(g: Graph, source, weight_col: str = "weight"
                    merge=F.min,
                    better=null_or(lambda new, old: new < old),
                    row_bytes=lambda _round: 32)
-    layout.release()
     return result.state
 
 
@@ -78,7 +77,6 @@ def _route_relax(g: Graph, source, weight_col: str) -> RelaxResult:
     result = relax(layout, state, "best", message=message, merge=F.min,
                    better=null_or(lambda new, old: new < old),
                    row_bytes=lambda rnd: 64 + 8 * (rnd + 1))
-    layout.release()
     return result
 
 
@@ -112,7 +110,6 @@ def multi_source_costs(g: Graph, sources: list, weight_col: str = "weight"
                    merge=F.min,
                    better=null_or(lambda new, old: new < old),
                    row_bytes=lambda _round: 40, keys=("source",))
-    layout.release()
     return result.state.where(F.col("cost").isNotNull()).select(
         "source", "id", "cost")
 

@@ -30,7 +30,6 @@ def propagate_max_rounds(g: Graph, value_col: str = "value",
                    better=null_or(lambda new, old: new > old),
                    row_bytes=lambda _round: 32,
                    max_rounds=max_rounds)
-    layout.release()
     return result
 
 

@@ -92,7 +92,6 @@ def run_analysis(g: Graph, k: int = 10, max_iter: int = 19,
             damp = F.element_at(F.array(*[F.lit(float(d)) for d in dampings]),
                                 F.col("slot"))
             sweep = long.select(damp.alias("damping"), "id", "pagerank")
-    loop.release()
     if settled is None:
         settled = Stabilization(0, False, top_frame(last_top))
     return settled, sweep
@@ -105,6 +104,35 @@ def rank_stabilization(g: Graph, k: int = 10, max_iter: int = 19,
     return settled
 
 
+def settled_tops(g: Graph, dampings: tuple[float, ...] = SWEEP_DAMPINGS,
+                 k: int = 10, max_iter: int = 19) -> DataFrame:
+    """The settled top ``k`` of every damping value, each on its own.
+
+    Returns ``damping, iterations, converged, position, id, pagerank``.  All
+    values share one loop, which ends when the last of them has settled.
+    """
+    loop = PageRankLoop(g, [reset_for(d) for d in dampings])
+    open_columns = dict.fromkeys(range(len(dampings)))
+    rows = []
+    while open_columns and loop.rounds_done < max_iter:
+        loop.step()
+        totals = loop.totals()
+        for i, previous in list(open_columns.items()):
+            top = _top_rows(loop, i, k, totals)
+            ids = [r["id"] for r in top]
+            converged = previous is not None and ids == previous
+            if converged or loop.rounds_done == max_iter:
+                rows += [(float(dampings[i]), loop.rounds_done, converged,
+                          r["position"], r["id"], r["pagerank"]) for r in top]
+                del open_columns[i]
+            else:
+                open_columns[i] = ids
+    id_type = g.vertices.schema["id"].dataType.simpleString()
+    return g.vertices.sparkSession.createDataFrame(
+        rows, "damping double, iterations int, converged boolean, "
+        f"position int, id {id_type}, pagerank double")
+
+
 def damping_sweep(g: Graph, dampings: tuple[float, ...] = SWEEP_DAMPINGS,
                   iterations: int = 11) -> DataFrame:
     """Scaled ranks ``(damping, id, pagerank)`` for every damping value.
@@ -116,7 +144,6 @@ def damping_sweep(g: Graph, dampings: tuple[float, ...] = SWEEP_DAMPINGS,
     for _ in range(iterations):
         loop.step()
     wide = cut_lineage(loop.scaled())
-    loop.release()
     damp = F.element_at(F.array(*[F.lit(float(d)) for d in dampings]),
                         F.col("slot") + 1)
     return unpivot_ranks(wide, len(resets)).select(

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import (
-    Graph, complete_vertices, dangling_edges, join_side, known_edges)
+    Graph, complete_vertices, dangling_edges, flag_endpoints, known_edges,
+    property_graph)
 from graphloom.operators.pagerank import (
     DEFAULT_RESET, SWEEP_DAMPINGS, pagerank, round_deltas, top_ranked)
 from graphloom.operators.pagerank import pagerank_to_tolerance as _to_tol
 from graphloom.operators.ranking import (
     damping_sweep as _sweep, distribution_stats, rank_stabilization as _settle,
-    run_analysis, top_per_group)
+    run_analysis, settled_tops, top_per_group)
 from graphloom.operators.degrees import degrees, in_degrees, out_degrees
 from graphloom.sources.lines import (
     classify_edge_lines, classify_vertex_lines, latest_by_key, malformed_lines,
@@ -103,8 +104,7 @@ def complete_link_vertices(spark: SparkSession, folder: str) -> DataFrame:
 def article_graph(spark: SparkSession, folder: str) -> Graph:
     """The link graph: latest article titles and edges between known ids."""
     vertices = article_vertices(spark, folder).select("id", "name")
-    return Graph(vertices, known_edges(vertices,
-                                       parse_link_lines(spark, folder)))
+    return property_graph(vertices, parse_link_lines(spark, folder))
 
 
 def article_out_degree(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,14 +161,10 @@ def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     articles = classify_vertex_lines(article_lines(spark, folder))
     vertices = latest_by_key(articles.where(F.col("status") == "ok"), "id",
                              "line_id", ["name"])
-    ids = join_side(vertices.select("id"))
-    links = (classify_edge_lines(link_lines(spark, folder))
-             .join(ids.select(F.col("id").alias("src"),
-                              F.lit(True).alias("_s")), "src", "left")
-             .join(ids.select(F.col("id").alias("dst"),
-                              F.lit(True).alias("_d")), "dst", "left"))
+    ids = cut_lineage(vertices.select("id"))
+    links = flag_endpoints(classify_edge_lines(link_lines(spark, folder)), ids)
     ok = F.col("status") == "ok"
-    known = ok & F.col("_s").isNotNull() & F.col("_d").isNotNull()
+    known = ok & F.col("src_known") & F.col("dst_known")
 
     def count_if(cond) -> F.Column:
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
@@ -347,6 +343,18 @@ def article_link_analysis(spark: SparkSession, folder: str,
     return distribution_stats(sweep), top, sweep
 
 
+def settled_top_by_damping(spark: SparkSession, folder: str) -> DataFrame:
+    """Per damping value, the round at which the top 10 settles, and the top.
+
+    Shows whether a round count that is enough for the usual damping value is
+    also enough for the others.
+    """
+    g = article_graph(spark, folder)
+    return settled_tops(g).join(g.vertices, "id").select(
+        "damping", "iterations", "converged", "position", "id", "name",
+        "pagerank")
+
+
 def write_rank_distributions(spark: SparkSession, folder: str,
                              output: str | None = None) -> DataFrame:
     """Write the damping sweep as one rank list per damping value."""
@@ -366,14 +374,14 @@ def article_ingest_job(spark: SparkSession, folder: str,
                        output: str | None = None) -> DataFrame:
     """Load article lines into an id-keyed table, latest line winning.
 
-    Malformed lines go to ``output/quarantine``.  The table is merged with
+    Malformed lines are added to ``output/quarantine``.  The table is merged with
     what ``output/articles`` already holds, so re-running on the same lines
     or on lines already loaded leaves it unchanged.
     """
     target = output or scratch_dir(spark, "article-ingest")
     classified = classify_vertex_lines(article_lines(spark, folder))
-    malformed_lines(classified).write.mode("overwrite").parquet(
-        f"{target}/quarantine/article_lines")
+    append_new(spark, malformed_lines(classified),
+               f"{target}/quarantine/article_lines", "line_id")
     rows = (classified.where(F.col("status") == "ok")
             .select("id", "name", "line_id"))
     return upsert_latest(spark, rows, f"{target}/articles", "id", "line_id")
@@ -383,48 +391,33 @@ def link_ingest_job(spark: SparkSession, folder: str,
                     output: str | None = None) -> DataFrame:
     """Load valid links between known articles into an edge table.
 
-    Malformed lines and links with an unknown endpoint are set aside.  Lines
+    Malformed lines and links with an unknown endpoint are set aside below
+    ``output/quarantine``, which keeps what earlier loads put there.  Lines
     already in ``output/links`` (same ``line_id``) are not loaded again.
     """
     target = output or scratch_dir(spark, "link-ingest")
     classified = classify_edge_lines(link_lines(spark, folder))
-    malformed_lines(classified).write.mode("overwrite").parquet(
-        f"{target}/quarantine/link_lines")
+    append_new(spark, malformed_lines(classified),
+               f"{target}/quarantine/link_lines", "line_id")
     vertices = article_vertices(spark, folder)
     valid = classified.where(F.col("status") == "ok").select(
         "line_id", "src", "dst")
-    dangling_edges(vertices, valid).write.mode("overwrite").parquet(
-        f"{target}/quarantine/dangling_links")
+    append_new(spark, dangling_edges(vertices, valid),
+               f"{target}/quarantine/dangling_links", "line_id")
     return append_new(spark, known_edges(vertices, valid),
                       f"{target}/links", "line_id")
 
 
-def approx_distinct_linkers(spark: SparkSession, folder: str,
-                            rsd: float = 0.01,
-                            heavy_edges: int = 10_000) -> DataFrame:
+def approx_distinct_linkers(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate count of distinct linking articles per linked article.
 
-    Targets are split by their number of incoming edges.  Ordinary targets
-    (at most ``heavy_edges`` edges) are counted exactly from distinct
-    ``(dst, src)`` pairs, a two-level aggregate whose shuffles are spread by
-    both ids.  Heavy targets, at most ``edges / heavy_edges`` of them, get a
-    HyperLogLog++ sketch (``approx_count_distinct``), so a hub linked from
-    billions of sources never ships its distinct pairs; the sketch memory is
-    paid only for those few groups.
+    One mergeable sketch per target, built map-side, so a hub never ships its
+    distinct sources.  Small counts are exact; with 2^14 registers the error
+    of large ones is below one percent.
     """
-    edges = link_graph_edges(spark, folder).select("src", "dst")
-    per_target = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
-    heavy = join_side(per_target.where(F.col("n") > heavy_edges)
-                      .select("dst"))
-    light_edges = edges.join(heavy, "dst", "left_anti")
-    exact = (light_edges.distinct()
-             .groupBy(F.col("dst").alias("id"))
-             .agg(F.count(F.lit(1)).alias("distinct_sources")))
-    sketched = (edges.join(heavy, "dst", "left_semi")
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.approx_count_distinct("src", rsd)
-                     .alias("distinct_sources")))
-    return exact.unionByName(sketched)
+    return (link_graph_edges(spark, folder).groupBy(F.col("dst").alias("id"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("src", 14))
+                 .alias("distinct_sources")))
 
 
 def approx_pagerank_sampled(spark: SparkSession, folder: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphloom.operators.ranking import distribution_stats
 from graphloom.session import scratch_dir
@@ -42,6 +43,26 @@ def rank_stats_job(spark: SparkSession, folder: str,
     return distribution_stats(read_rank_dumps(spark, folder))
 
 
+def rank_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Per damping value, how many ranks lie in buckets that double in width.
+
+    Shows the shape of a distribution that the mean and deviation hide.  Bucket
+    ``k`` holds ranks from ``2**k`` up to but not including ``2**(k + 1)``;
+    ranks of zero or less share one bucket that is NULL.
+    """
+    ranks = read_rank_dumps(spark, folder)
+    value = F.col("pagerank")
+    near = F.floor(F.log2(value))
+    # The logarithm of a value next to a power of two may round across it.
+    bucket = (near + (value >= F.pow(F.lit(2.0), near + 1)).cast("int")
+              - (value < F.pow(F.lit(2.0), near)).cast("int")).cast("int")
+    return (ranks.select("damping", F.when(value > 0, bucket).alias("bucket"))
+            .groupBy("damping", "bucket")
+            .agg(F.count(F.lit(1)).alias("ranks"))
+            .select("damping", "bucket",
+                    F.pow(F.lit(2.0), "bucket").alias("lower"), "ranks"))
+
+
 def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile per damping."""
     return R.rank_quantiles(read_rank_dumps(spark, folder))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.text import strip_ws
-from graphloom.operators.graph import Graph, join_side
+from graphloom.operators.graph import (
+    Graph, flag_endpoints, join_side, require_unique_ids)
 from graphloom.operators.pagerank import pagerank, top_ranked
 from graphloom.operators.ranking import (
     damping_sweep, distribution_stats, rank_stabilization)
@@ -32,17 +33,12 @@ def normalise_type(col) -> F.Column:
 
 
 def _flag_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    ids = join_side(persons(spark, folder)
-                    .select(F.col("person_id").alias("id")))
-    flagged = (relationships(spark, folder)
-               .join(ids.select(F.col("id").alias("src"),
-                                F.lit(True).alias("_s")), "src", "left")
-               .join(ids.select(F.col("id").alias("dst"),
-                                F.lit(True).alias("_d")), "dst", "left"))
+    flagged = flag_endpoints(relationships(spark, folder), persons(
+        spark, folder).select(F.col("person_id").alias("id")))
     return flagged.select(
         "src", "dst", "relationship",
-        F.when(F.col("_s").isNull(), "unknown_src")
-        .when(F.col("_d").isNull(), "unknown_dst")
+        F.when(~F.col("src_known"), "unknown_src")
+        .when(~F.col("dst_known"), "unknown_dst")
         .when(F.col("relationship").isNull(), "null_type").alias("reason"))
 
 
@@ -105,6 +101,7 @@ def relationship_type_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def social_graph(spark: SparkSession, folder: str) -> Graph:
     vertices = persons(spark, folder).withColumnRenamed("person_id", "id")
+    require_unique_ids(vertices)
     return Graph(vertices, social_edges(spark, folder))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import (
-    Graph, complete_vertices, display_label, join_side, known_edges, triplets)
+    Graph, complete_vertices, display_label, flag_endpoints, join_side,
+    property_graph, require_unique_ids, triplets)
 from graphloom.operators.messages import (
     aggregate_messages as _agg, pregel as _pregel)
 from graphloom.operators.pagerank import pagerank
@@ -44,16 +45,12 @@ def arcs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _flag_arcs(spark: SparkSession, folder: str) -> DataFrame:
     """Arcs with ``reason``: the first defect, or NULL for a usable arc."""
-    ids = join_side(weighted_graph_nodes(spark, folder).select("id"))
-    flagged = (arcs(spark, folder)
-               .join(ids.select(F.col("id").alias("src"),
-                                F.lit(True).alias("_s")), "src", "left")
-               .join(ids.select(F.col("id").alias("dst"),
-                                F.lit(True).alias("_d")), "dst", "left"))
+    flagged = flag_endpoints(arcs(spark, folder), weighted_graph_nodes(
+        spark, folder).select("id"))
     return flagged.select(
         "src", "dst", "weight",
-        F.when(F.col("_s").isNull(), "unknown_src")
-        .when(F.col("_d").isNull(), "unknown_dst")
+        F.when(~F.col("src_known"), "unknown_src")
+        .when(~F.col("dst_known"), "unknown_dst")
         .when(F.col("weight").isNull(), "null_weight")
         .when(F.col("weight") < 0, "negative_weight").alias("reason"))
 
@@ -77,13 +74,15 @@ def complete_node_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def node_graph(spark: SparkSession, folder: str) -> Graph:
     """Nodes and all arcs with two known endpoints (weights unchecked)."""
-    nodes = weighted_graph_nodes(spark, folder)
-    return Graph(nodes, known_edges(nodes, arcs(spark, folder)))
+    return property_graph(weighted_graph_nodes(spark, folder),
+                          arcs(spark, folder))
 
 
 def path_graph(spark: SparkSession, folder: str) -> Graph:
     """Nodes and the valid arcs only."""
-    return Graph(weighted_graph_nodes(spark, folder), valid_arcs(spark, folder))
+    nodes = weighted_graph_nodes(spark, folder)
+    require_unique_ids(nodes)
+    return Graph(nodes, valid_arcs(spark, folder))
 
 
 def arc_triplets(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +125,8 @@ def max_propagation_rounds(spark: SparkSession, folder: str) -> DataFrame:
     result = propagate_max_rounds(g)
     changed = (result.state.join(
         g.vertices.select("id", F.col("value").alias("_stored")), "id")
-        .agg(F.sum(F.when(~F.col("value").eqNullSafe(F.col("_stored")), 1)
-                   .otherwise(0)).cast("bigint").alias("changed")))
+        .agg(F.count_if(~F.col("value").eqNullSafe(F.col("_stored")))
+             .alias("changed")))
     return changed.select(F.lit(result.rounds).cast("int").alias("rounds"),
                           "changed")
 
@@ -160,6 +159,29 @@ def shortest_paths(spark: SparkSession, folder: str,
     return _paths(path_graph(spark, folder), source)
 
 
+def route_arc_weights(spark: SparkSession, folder: str,
+                      source=DEFAULT_SOURCE) -> DataFrame:
+    """Every arc of each chosen route with its weight and running cost.
+
+    Lets a reader audit a reported cost arc by arc.  Of parallel arcs the
+    cheapest counts, as on the route itself.
+    """
+    g = path_graph(spark, folder)
+    steps = _paths(g, source).select(
+        "id", "path", F.posexplode(F.slice(
+            "path", 2, F.greatest(F.size("path") - 1, F.lit(0))))
+        .alias("at", "dst")).select(
+        "id", (F.col("at") + 1).alias("step"),
+        F.get("path", F.col("at")).alias("src"), "dst")
+    cheapest = g.edges.groupBy("src", "dst").agg(
+        F.min("weight").cast("bigint").alias("weight"))
+    so_far = (Window.partitionBy("id").orderBy("step")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return steps.join(cheapest, ["src", "dst"]).select(
+        "id", "step", "src", "dst", "weight",
+        F.sum("weight").over(so_far).alias("running_cost"))
+
+
 def _labels(g: Graph) -> DataFrame:
     return g.vertices.select(
         "id", display_label(F.col("label"), F.col("id")).alias("display"))

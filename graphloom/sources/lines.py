@@ -41,27 +41,27 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_vertices(spark: SparkSession, path: str,
-                  strict: bool = False) -> DataFrame:
+                  drop_malformed: bool = False) -> DataFrame:
     """``(id, name)`` from text files of ``id<whitespace>name`` lines.
 
-    Blank lines are skipped.  Lines without a name are left out; with
-    ``strict`` their presence is an error (one counting pass).
+    Blank lines are skipped.  A line without a name is an error, found before
+    anything is returned; with ``drop_malformed`` such lines are left out.
     """
     lines = read_text_files(spark, path)
-    if strict:
+    if not drop_malformed:
         _fail_on_malformed(malformed_vertex_lines(lines), path)
     return parse_vertex_lines(lines).select("id", "name")
 
 
 def read_edges(spark: SparkSession, path: str,
-               strict: bool = False) -> DataFrame:
+               drop_malformed: bool = False) -> DataFrame:
     """``(src, dst)`` from text files of two whitespace-separated ids a line.
 
-    Repeated lines and self-loops are kept.  Lines with one field or with
-    three or more are left out; with ``strict`` they are an error.
+    Repeated lines and self-loops are kept.  A line with one field or with
+    three or more is an error; with ``drop_malformed`` it is left out.
     """
     lines = read_text_files(spark, path)
-    if strict:
+    if not drop_malformed:
         _fail_on_malformed(malformed_edge_lines(lines), path)
     return parse_edge_lines(lines).select("src", "dst")
 

@@ -55,14 +55,13 @@ def test_sampled_pagerank_tracks_exact_ranks(spark, small):
         assert abs(sampled[k] - exact[k]) <= 0.25 * exact[k]
 
 
-def test_heavy_targets_are_sketched_within_bounds(spark, medium):
+def test_distinct_linkers_are_exact_when_few_and_close_when_many(spark, medium):
     approx = {r["id"]: r["distinct_sources"] for r in
-              articles.approx_distinct_linkers(spark, medium,
-                                               heavy_edges=50).collect()}
+              articles.approx_distinct_linkers(spark, medium).collect()}
     edges = articles.link_graph_edges(spark, medium)
     exact = {r["dst"]: r["n"] for r in
              edges.groupBy("dst").agg(F.countDistinct("src").alias("n"))
              .collect()}
     assert set(approx) == set(exact)
     for key, n in exact.items():
-        assert abs(approx[key] - n) <= max(0.05 * n, 0)
+        assert abs(approx[key] - n) <= (0.05 * n if n > 10 else 0)

@@ -123,11 +123,11 @@ def test_text_file_readers(spark):
         spark, f"{folder}/vertices.txt").collect()))
     assert vertices == [("007", "Markov  chain"), ("10", "Graph theory"),
                         ("42", "Walks")]
-    edges = sorted(map(tuple, read_edges(spark, f"{folder}/edges.txt")
-                       .collect()))
+    edges = sorted(map(tuple, read_edges(
+        spark, f"{folder}/edges.txt", drop_malformed=True).collect()))
     assert edges == [("10", "007"), ("10", "10")]
     with pytest.raises(ValueError):
-        read_edges(spark, f"{folder}/edges.txt", strict=True)
+        read_edges(spark, f"{folder}/edges.txt")
 
 
 def test_missing_distribution_leaves_others_unchanged(spark):
