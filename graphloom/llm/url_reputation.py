@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.session import materialize
+
 # Second-level labels that belong to the suffix under a country code.
 _SHARED_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 DEVIATIONS = 1.645      # one-sided 95 % bound
@@ -99,10 +101,13 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     ``outcomes(host, good)`` has one row per judged page; NULLs are ignored.
     Returns ``host, pages, good_share, upper_bound``.
     """
-    hosts = (outcomes.where("host IS NOT NULL AND good IS NOT NULL")
-             .groupBy("host").agg(F.count(F.lit(1)).alias("n"),
-                                  F.sum(F.col("good").cast("bigint"))
-                                  .alias("good"))
+    # Judging pages is the expensive part: do it once, not once per level.
+    counts = materialize(
+        outcomes.where("host IS NOT NULL AND good IS NOT NULL")
+        .groupBy("host").agg(F.count(F.lit(1)).alias("n"),
+                             F.sum(F.col("good").cast("bigint"))
+                             .alias("good")), "host-counts")
+    hosts = (counts
              .withColumn("domain", registered_domain(F.col("host")))
              .withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", "")))
     sums = F.sum("n").alias("n"), F.sum("good").alias("good")
