@@ -73,7 +73,6 @@ def test_pagerank_round_has_one_exchange(spark, small):
         assert exchanges(loop.state.join(sums, "id", "left")) == 1
     finally:
         conf.set("spark.sql.adaptive.enabled", "true")
-    loop.release()
 
 
 def test_edge_table_is_one_map_stage(spark, small):
