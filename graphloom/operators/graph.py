@@ -42,8 +42,9 @@ def property_graph(vertices: DataFrame, edges: DataFrame) -> Graph:
     hub endpoint is split by the adaptive skew-join rule.  A NULL or repeated
     vertex id is an error: every algorithm relies on one row per vertex.
     """
-    require_unique_ids(vertices)
-    return Graph(vertices, known_edges(vertices, edges))
+    ids, small = measured_side(vertices.select("id"))
+    require_unique_ids(ids)
+    return Graph(vertices, _between(ids, small, edges))
 
 
 def require_unique_ids(vertices: DataFrame) -> None:
@@ -99,7 +100,10 @@ def known_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     splits it, so the result is then written at once, before a loop that runs
     without adaptive execution can pick the join up.
     """
-    ids, small = measured_side(vertices.select("id"))
+    return _between(*measured_side(vertices.select("id")), edges)
+
+
+def _between(ids: DataFrame, small: bool, edges: DataFrame) -> DataFrame:
     known = (edges
              .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
              .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
