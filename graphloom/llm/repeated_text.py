@@ -20,6 +20,13 @@ travel as a single row.  That happens in two passes:
 
 Both passes shuffle rows of fixed or short length, never whole documents; the
 documents are read once more at the end to cut the removed bytes out.
+
+Two things keep popular content from piling up in one shard.  Copies are first
+settled where they are read: of equal runs in one block of input only the one
+with the smallest document id travels on, so a shard gets at most one row per
+block for each content.  And an anchor with very many different runs around it
+(the border of a passage that countless documents quote) is not used as a key:
+its windows travel one by one, each under its own hash.
 """
 
 from __future__ import annotations
@@ -29,7 +36,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from graphloom.llm.text_bytes import eight_bytes, mix, utf8_slices
@@ -40,7 +48,11 @@ _FACTORS = [np.uint64(x) for x in (
     0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
     0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
-_RUNS = "anchor bigint, content bigint, doc_id bigint, start int, windows int"
+_RUNS = ("anchor bigint, content bigint, doc_id bigint, start int, windows int, "
+         "repeated boolean")
+BLOCK_RUNS = 1 << 20    # runs that are compared before they are shuffled
+_SAMPLE = 1 / 32        # share of the documents searched for crowded anchors
+_NO_ANCHORS = np.zeros(0, np.uint64)
 
 
 def _anchors(eights: np.ndarray, width: int) -> np.ndarray:
@@ -68,8 +80,13 @@ def _window_hashes(eights: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def _runs(offsets: np.ndarray, data: np.ndarray, width: int):
-    """``(row, start, windows, anchor, content)`` of each run of windows."""
+def _runs(offsets: np.ndarray, data: np.ndarray, width: int,
+          crowded: np.ndarray):
+    """``(row, start, windows, anchor, content)`` of each run of windows.
+
+    Windows of a ``crowded`` anchor are runs of their own, with their content
+    in place of the anchor.
+    """
     eights = eight_bytes(data)
     anchor = _anchors(eights, width)
     hashes = _window_hashes(eights, width)
@@ -84,6 +101,10 @@ def _runs(offsets: np.ndarray, data: np.ndarray, width: int):
     border[1:] = (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1])
     border[offsets[:-1][sizes > 0]] = True
     begin = np.flatnonzero(border)
+    single = np.isin(anchor[begin], crowded)
+    if single.any():
+        border |= np.repeat(single, np.diff(np.append(begin, len(data))))
+        begin = np.flatnonzero(border)
     stop = np.append(begin[1:], len(data))
     begin, stop = begin[whole[begin]], stop[whole[begin]]
     total = np.zeros(len(data) + 1, np.uint64)
@@ -92,28 +113,88 @@ def _runs(offsets: np.ndarray, data: np.ndarray, width: int):
                   + (total[stop] - total[begin]) * _FACTORS[4]
                   + (stop - begin).astype(np.uint64))
     row = np.searchsorted(offsets, begin, "right") - 1
+    key = anchor[begin]
+    if single.any():
+        key = np.where(np.isin(key, crowded), content, key)
     return (row, (begin - offsets[row]).astype(np.int32),
-            (stop - begin).astype(np.int32), anchor[begin], content)
+            (stop - begin).astype(np.int32), key, content)
+
 
+def _joined(doc: np.ndarray, start: np.ndarray, windows: np.ndarray
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same positions with neighbouring runs of a document made one."""
+    order = np.lexsort((start, doc))
+    doc, start, windows = doc[order], start[order], windows[order]
+    fresh = np.ones(len(doc), bool)
+    fresh[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + windows[:-1])
+    first = np.flatnonzero(fresh)
+    if len(first):
+        windows = np.add.reduceat(windows, first, dtype=np.int32)
+    return doc[first], start[first], windows
 
-def _read_runs(width: int):
+
+def _settle_block(parts: list[tuple]) -> pa.RecordBatch:
+    """Settle the runs that a smaller document of the same block has too."""
+    anchor, content, doc, start, windows = (
+        np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(content)
+    fresh = np.append(True, content[order[1:]] != content[order[:-1]])
+    repeated = np.zeros(len(doc), bool)
+    repeated[order] = doc[order] > _least_per_group(order, fresh, doc)
+    left = ~repeated
+    done = _joined(doc[repeated], start[repeated], windows[repeated])
+    # Settled rows need no shard; their document spreads them.
+    columns = [(anchor[left].view(np.int64), done[0]),
+               (content[left].view(np.int64), np.zeros(len(done[0]), np.int64)),
+               *zip((doc[left], start[left], windows[left]), done),
+               (np.zeros(left.sum(), bool), np.ones(len(done[0]), bool))]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate(pair)) for pair in columns],
+        names=["anchor", "content", "doc_id", "start", "windows", "repeated"])
+
+
+def _read_runs(width: int, crowded: np.ndarray = _NO_ANCHORS,
+               block_runs: int = BLOCK_RUNS):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, offsets, data in utf8_slices(batch.column(1)):
                 if len(data) < width:
                     continue
-                row, start, windows, anchor, content = _runs(offsets, data,
-                                                             width)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)),
-                     pa.array(content.view(np.int64)),
-                     pa.array(ids[first + row]), pa.array(start),
-                     pa.array(windows)],
-                    names=["anchor", "content", "doc_id", "start", "windows"])
+                row, start, windows, anchor, content = _runs(
+                    offsets, data, width, crowded)
+                if not len(row):
+                    continue
+                parts.append((anchor, content, ids[first + row], start,
+                              windows))
+                held += len(row)
+                if held >= block_runs:
+                    yield _settle_block(parts)
+                    parts, held = [], 0
+        if parts:
+            yield _settle_block(parts)
     return run
 
 
+def _crowded_anchors(texts: DataFrame, width: int, shards: int) -> np.ndarray:
+    """Anchors whose different runs would fill a good part of a shard.
+
+    Judged on a sample of the documents.  The answer decides only how windows
+    are dealt out, never which of them count as repeats.  There are at most
+    ``4 * shards``: each has at least that share of the sampled runs.
+    """
+    runs = Observation()
+    most = (texts.sample(_SAMPLE, seed=1).mapInArrow(_read_runs(width), _RUNS)
+            .where("NOT repeated").select("anchor", "content").distinct()
+            .groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+            .observe(runs, F.sum("n").alias("total"))
+            .where("n >= 8").orderBy(F.desc("n")).limit(4 * shards).collect())
+    return np.array([row["anchor"] for row in most
+                     if row["n"] * 4 * shards >= runs.get["total"]],
+                    np.int64).view(np.uint64)
+
+
 def _least_per_group(order: np.ndarray, fresh: np.ndarray,
                      doc: np.ndarray) -> np.ndarray:
     """For each sorted row, the smallest document of its group."""
@@ -126,9 +207,18 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]
     """First pass over a shard: whole runs seen earlier, and open borders.
 
     ``open`` rows are the first occurrence of a content whose anchor has other
-    contents too.
+    contents too.  Rows that were settled before the shuffle pass through.
     """
-    tables = [b for b in batches if b.num_rows]
+    tables = []
+    for batch in batches:
+        done = batch.filter(batch.column(5))
+        if done.num_rows:
+            yield pa.RecordBatch.from_arrays(
+                [*done.columns[2:5], pa.array(np.zeros(done.num_rows, np.int64)),
+                 pa.array(np.zeros(done.num_rows, bool))],
+                names=["doc_id", "start", "windows", "anchor", "open"])
+        if done.num_rows < batch.num_rows:
+            tables.append(batch.filter(pc.invert(batch.column(5))))
     if not tables:
         return
     table = pa.Table.from_batches(tables)
@@ -210,15 +300,9 @@ def _settle_windows(width: int):
         found = order[doc[order] > _least_per_group(order, fresh, doc)]
         if not len(found):
             return
-        # Neighbouring windows of one document become one row again.
-        found = found[np.lexsort((start[found], doc[found]))]
-        doc, start = doc[found], start[found]
-        fresh = np.append(True, (doc[1:] != doc[:-1])
-                          | (start[1:] != start[:-1] + 1))
-        first = np.flatnonzero(fresh)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[first]), pa.array(start[first]),
-             pa.array(np.diff(np.append(first, len(doc))).astype(np.int32))],
+            [pa.array(column) for column in _joined(
+                doc[found], start[found], np.ones(len(found), np.int32))],
             names=["doc_id", "start", "windows"])
     return run
 
@@ -235,7 +319,8 @@ def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(
         f"doc_id IS NOT NULL AND octet_length(text) >= {width}")
     settled = materialize(
-        texts.mapInArrow(_read_runs(width), _RUNS)
+        texts.mapInArrow(_read_runs(width, _crowded_anchors(
+            texts, width, shards)), _RUNS)
         .repartition(shards, "anchor")
         .mapInArrow(_settle_runs, "doc_id bigint, start int, windows int, "
                                   "anchor bigint, open boolean"),

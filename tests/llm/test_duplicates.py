@@ -124,6 +124,34 @@ def test_repeated_strings_are_cut_as_by_hand(spark, texts):
     assert {r[0]: tuple(r[1:]) for r in rows} == cut_by_hand(texts)
 
 
+def test_crowded_anchors_change_the_shards_but_not_the_result(
+        spark, monkeypatch):
+    rng = random.Random(11)
+    passage = prose(rng, 25)
+    quoting = [(i, f"{prose(rng, 8)} {passage} {prose(rng, 8)}")
+               for i in range(400)]
+    source = docs(spark, quoting).repartition(4)
+    monkeypatch.setattr(repeated_text, "_SAMPLE", 1.0)
+    anchors = repeated_text._crowded_anchors(
+        source.select("doc_id", "text"), 50, 64)
+    assert 1 <= len(anchors) <= 8
+    monkeypatch.setattr(repeated_text, "_crowded_anchors",
+                        lambda *_: anchors)
+    rows = repeated_text.cut_summary(
+        repeated_text.remove_repeats(source)).collect()
+    assert {r[0]: tuple(r[1:]) for r in rows} == cut_by_hand(quoting)
+
+
+def test_copies_leave_one_row_per_block_for_the_shuffle(spark):
+    text = prose(random.Random(13))
+    same = docs(spark, [(i, text) for i in range(300)]).select(
+        "doc_id", "text").coalesce(1)
+    runs = same.mapInArrow(repeated_text._read_runs(50), repeated_text._RUNS)
+    assert [r[0] for r in runs.where("NOT repeated").select("doc_id")
+            .distinct().collect()] == [0]
+    assert runs.where("repeated").count() == 299
+
+
 def test_cut_documents_keep_columns_and_whole_characters(spark):
     passage = "é" * 10 + "a passage that two documents have in common, " * 2
     source = docs(spark, [(1, "first " + passage), (2, passage),
