@@ -58,8 +58,8 @@ def require_unique_ids(vertices: DataFrame) -> None:
             "must be unique and not NULL")
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """Bytes of ``df``'s rows, measured (strings by their UTF-8 length)."""
+def total_bytes(df: DataFrame) -> Column:
+    """Aggregate: bytes of all rows (strings by their UTF-8 length)."""
     sizes = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
@@ -68,7 +68,12 @@ def measured_bytes(df: DataFrame) -> int:
             sizes.append(F.lit(8))
     row = sum(sizes[1:], sizes[0]) + F.lit(ROW_OVERHEAD_BYTES) if sizes \
         else F.lit(ROW_OVERHEAD_BYTES)
-    return int(df.agg(F.sum(row)).first()[0] or 0)
+    return F.sum(row)
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of ``df``'s rows, measured."""
+    return int(df.agg(total_bytes(df)).first()[0] or 0)
 
 
 def measured_side(df: DataFrame, limit: int | None = None

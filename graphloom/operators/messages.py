@@ -18,9 +18,11 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from graphloom.operators.graph import Graph
-from graphloom.session import cut_lineage, cut_lineage_observed
+from graphloom.operators.graph import (
+    BROADCAST_LIMIT_BYTES, Graph, total_bytes)
+from graphloom.session import cut_lineage, cut_lineage_observed, materialize
 
 
 def aggregate_messages(g: Graph, state: Column, message: Column,
@@ -37,12 +39,13 @@ def aggregate_messages(g: Graph, state: Column, message: Column,
 
 def _round(edges: DataFrame, senders: DataFrame, receivers: DataFrame,
            message: Column, merge: Callable[[Column], Column],
-           where: Column | None) -> DataFrame:
+           where: Column | None, small_receivers: bool = False) -> DataFrame:
+    heads = receivers.select(F.col("id").alias("dst"),
+                             F.col("_state").alias("dst_state"))
     trip = (edges
             .join(senders.select(F.col("id").alias("src"),
                                  F.col("_state").alias("src_state")), "src")
-            .join(receivers.select(F.col("id").alias("dst"),
-                                   F.col("_state").alias("dst_state")), "dst"))
+            .join(F.broadcast(heads) if small_receivers else heads, "dst"))
     if where is not None:
         trip = trip.where(where)
     return (trip.select(F.col("dst").alias("id"), message.alias("_msg"))
@@ -60,26 +63,36 @@ def pregel(g: Graph, initial: Column, message: Column,
     ``update(state, msg)`` is the vertex program applied to vertices that
     received a message.  Returns ``((id, state), rounds run)``.  Each round is
     checkpointed, so the plan stays one round deep; the same job counts the
-    vertices that received a message.
+    vertices that received a message and measures the state.
+
+    Edges meet their receiver's state by broadcast while the measured state is
+    small.  A larger one is shuffled, and the round's messages are then written
+    under adaptive execution, which splits a hub that receives many edges.
     """
     # Laid out once by sender: every round reuses it without another scan.
     edges = cut_lineage(g.edges.repartition("src"))
-    state = cut_lineage(g.vertices.select(
-        "id", initial.alias("_state"), F.lit(True).alias("_active")))
+    state = g.vertices.select(
+        "id", initial.alias("_state"), F.lit(True).alias("_active"))
+    plain = isinstance(state.schema["_state"].dataType, AtomicType)
+    state, seen = cut_lineage_observed(state, size=total_bytes(state))
     rounds = 0
     while max_iter is None or rounds < max_iter:
         senders = state.where(F.col("_active")).select("id", "_state")
-        msgs = _round(edges, senders, state.select("id", "_state"),
-                      message, merge, where)
+        receivers = state.select("id", "_state")
+        small = plain and (seen["size"] or 0) <= BROADCAST_LIMIT_BYTES
+        msgs = _round(edges, senders, receivers, message, merge, where, small)
+        if not small:
+            msgs = materialize(msgs, "messages")
         joined = state.join(msgs, "id", "left")
         got = F.col("msg").isNotNull()
+        updated = joined.select(
+            "id",
+            F.when(got, update(F.col("_state"), F.col("msg")))
+            .otherwise(F.col("_state")).alias("_state"),
+            got.alias("_active"))
         state, seen = cut_lineage_observed(
-            joined.select(
-                "id",
-                F.when(got, update(F.col("_state"), F.col("msg")))
-                .otherwise(F.col("_state")).alias("_state"),
-                got.alias("_active")),
-            active=F.sum(F.col("_active").cast("long")))
+            updated, active=F.sum(F.col("_active").cast("long")),
+            size=total_bytes(updated))
         rounds += 1
         if not seen["active"]:
             break

@@ -115,6 +115,14 @@ class PageRankLoop:
         self._pending += 1
         return self.materialize()
 
+    def keep_first(self) -> None:
+        """Go on with the first reset probability alone."""
+        self.materialize()
+        self.resets = self.resets[:1]
+        self.state = self.state.select(
+            "id", *[c for c in (self.rank_col(0), self.prev_col(0))
+                    if c in self.state.columns])
+
     def materialize(self) -> DataFrame:
         """Checkpoint the pending rounds (no-op when nothing is pending).
 

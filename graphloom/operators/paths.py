@@ -56,27 +56,30 @@ def shortest_path_costs(g: Graph, source, weight_col: str = "weight"
     return result.state
 
 
-def _route_relax(g: Graph, source, weight_col: str) -> RelaxResult:
+def _route_relax(g: Graph, source, weight_col: str,
+                 with_path: bool = True) -> RelaxResult:
     check_source(g.vertices, source)
     layout = _weighted_layout(g, weight_col)
     is_src = F.col("id") == F.lit(source)
-    start = F.struct(F.lit(0).cast("bigint").alias("cost"),
-                     F.lit(0).alias("hops"),
-                     F.array(F.col("id").cast("bigint")).alias("path"))
+
+    def entry(cost, hops, path):
+        fields = [cost.alias("cost"), hops.alias("hops")]
+        return F.struct(*fields, *([path.alias("path")] if with_path else []))
+
+    start = entry(F.lit(0).cast("bigint"), F.lit(0),
+                  F.array(F.col("id").cast("bigint")))
     state = g.vertices.select("id", F.when(is_src, start).alias("best"),
                               is_src.alias(ACTIVE))
 
     def message():
-        best = F.col("best")
-        return F.struct(
-            (best["cost"] + F.col("weight")).alias("cost"),
-            (best["hops"] + 1).alias("hops"),
-            F.array_append(best["path"], F.col("dst").cast("bigint"))
-            .alias("path"))
+        return entry(F.col("best.cost") + F.col("weight"),
+                     F.col("best.hops") + 1,
+                     F.array_append("best.path", F.col("dst").cast("bigint"))
+                     if with_path else None)
 
     result = relax(layout, state, "best", message=message, merge=F.min,
                    better=null_or(lambda new, old: new < old),
-                   row_bytes=lambda rnd: 64 + 8 * (rnd + 1))
+                   row_bytes=lambda rnd: 64 + 8 * (rnd + 1) * with_path)
     return result
 
 
@@ -88,6 +91,14 @@ def shortest_paths(g: Graph, source, weight_col: str = "weight") -> DataFrame:
                         F.col("best.path").alias("path"))
 
 
+def shortest_path_lengths(g: Graph, source, weight_col: str = "weight"
+                          ) -> DataFrame:
+    """``(id, cost, hops)`` of the same paths, without carrying their nodes."""
+    state = _route_relax(g, source, weight_col, with_path=False).state
+    return state.select("id", F.col("best.cost").alias("cost"),
+                        F.col("best.hops").alias("hops"))
+
+
 def multi_source_costs(g: Graph, sources: list, weight_col: str = "weight"
                        ) -> DataFrame:
     """``(source, id, cost)`` for every source in ``sources``, reached only.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from graphloom.operators.graph import Graph
 from graphloom.operators.layout import hot_threshold
 from graphloom.session import (
-    cut_lineage, cut_lineage_observed, shuffle_partitions)
+    cut_lineage, cut_lineage_observed, materialize, shuffle_partitions)
 
 
 def index_edges(edges: DataFrame, row_key: str, partitions: int) -> DataFrame:
@@ -31,10 +31,11 @@ def index_edges(edges: DataFrame, row_key: str, partitions: int) -> DataFrame:
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     total = degree.agg(F.sum("deg")).first()[0] or 0
     per_bucket = hot_threshold(total, partitions)
-    with_bucket = (edges.join(degree, "src")
-                   .withColumn("bucket", F.pmod(
-                       F.xxhash64(row_key),
-                       F.ceil(F.col("deg") / F.lit(per_bucket)))))
+    # Written under adaptive execution, which splits the join of a hub source.
+    with_bucket = materialize(
+        edges.join(degree, "src").withColumn("bucket", F.pmod(
+            F.xxhash64(row_key), F.ceil(F.col("deg") / F.lit(per_bucket)))),
+        "bucketed-edges")
     sizes = with_bucket.groupBy("src", "bucket").agg(
         F.count(F.lit(1)).alias("size"))
     offsets = sizes.select(
@@ -65,13 +66,16 @@ def sampled_pagerank(g: Graph, walks: int = 32, reset_prob: float = 0.15,
     if row_key not in edges.columns:
         edges = edges.withColumn(row_key, F.monotonically_increasing_id())
     indexed = index_edges(edges.select("src", "dst", row_key), row_key, parts)
-    degree = indexed.select("src", "deg").distinct()
-    steps_table = cut_lineage(
+    degree = materialize(indexed.select("src", "deg").distinct(), "degrees")
+    # The join on the head is written the same way for hub targets; the result
+    # is then laid out by the key that every step joins on.
+    steps_table = cut_lineage(materialize(
         indexed.join(degree.select(F.col("src").alias("dst"),
                                    F.col("deg").alias("dst_deg")),
                      "dst", "left")
         .select("src", "idx", "dst",
-                F.coalesce("dst_deg", F.lit(0)).alias("dst_deg")))
+                F.coalesce("dst_deg", F.lit(0)).alias("dst_deg")),
+        "walk-steps").repartition(parts, "src", "idx"))
     walkers, seen = cut_lineage_observed(
         g.vertices.select(F.col("id").alias("at"),
                           F.explode(F.sequence(F.lit(1), F.lit(walks)))

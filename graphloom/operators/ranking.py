@@ -51,9 +51,9 @@ def run_analysis(g: Graph, k: int = 10, max_iter: int = 19,
     Returns the settling outcome and the sweep as ``(damping, id, pagerank)``
     (or ``None`` when ``dampings`` is None).
     """
-    resets = [reset_prob]
-    if dampings:
-        resets += [reset_for(d) for d in dampings]
+    # A damping value of the sweep may share the settling search's column.
+    resets = list(dict.fromkeys(
+        [reset_prob, *[reset_for(d) for d in dampings or ()]]))
     loop = PageRankLoop(g, resets)
     spark = g.vertices.sparkSession
     id_type = g.vertices.schema["id"].dataType.simpleString()
@@ -87,11 +87,9 @@ def run_analysis(g: Graph, k: int = 10, max_iter: int = 19,
                 settled = Stabilization(i, False, top_frame(last_top))
             previous_ids = ids
         if sweep_round:
-            wide = cut_lineage(loop.scaled(totals))
-            long = unpivot_ranks(wide, len(resets)).where(F.col("slot") > 0)
-            damp = F.element_at(F.array(*[F.lit(float(d)) for d in dampings]),
-                                F.col("slot"))
-            sweep = long.select(damp.alias("damping"), "id", "pagerank")
+            sweep = _by_damping(cut_lineage(loop.scaled(totals)), dampings,
+                                resets)
+            loop.keep_first()
     if settled is None:
         settled = Stabilization(0, False, top_frame(last_top))
     return settled, sweep
@@ -143,10 +141,17 @@ def damping_sweep(g: Graph, dampings: tuple[float, ...] = SWEEP_DAMPINGS,
     loop = PageRankLoop(g, resets)
     for _ in range(iterations):
         loop.step()
-    wide = cut_lineage(loop.scaled())
+    return _by_damping(cut_lineage(loop.scaled()), dampings, resets)
+
+
+def _by_damping(wide: DataFrame, dampings: tuple[float, ...],
+                resets: list[float]) -> DataFrame:
+    """``(damping, id, pagerank)`` from one rank column per reset."""
+    columns = [F.col(PageRankLoop.rank_col(resets.index(reset_for(d))))
+               .alias(PageRankLoop.rank_col(i)) for i, d in enumerate(dampings)]
     damp = F.element_at(F.array(*[F.lit(float(d)) for d in dampings]),
                         F.col("slot") + 1)
-    return unpivot_ranks(wide, len(resets)).select(
+    return unpivot_ranks(wide.select("id", *columns), len(dampings)).select(
         damp.alias("damping"), "id", "pagerank")
 
 

@@ -27,7 +27,7 @@ from graphloom.sources.lines import (
     classify_edge_lines, classify_vertex_lines, latest_by_key, malformed_lines,
     parse_edge_lines, parse_vertex_lines)
 from graphloom.operators.random_walks import sampled_pagerank
-from graphloom.session import cut_lineage, scratch_dir
+from graphloom.session import cut_lineage, materialize, scratch_dir
 from graphloom.sources.rank_files import (
     write_rank_distributions as write_rank_distributions_to)
 from graphloom.sources.tables import read_table
@@ -102,8 +102,13 @@ def complete_link_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def article_graph(spark: SparkSession, folder: str) -> Graph:
-    """The link graph: latest article titles and edges between known ids."""
-    vertices = article_vertices(spark, folder).select("id", "name")
+    """The link graph: latest article titles and edges between known ids.
+
+    The vertices are written once, so that checking, ranking and naming them
+    doesn't parse the article lines again each time.
+    """
+    vertices = materialize(article_vertices(spark, folder)
+                           .select("id", "name"), "articles")
     return property_graph(vertices, parse_link_lines(spark, folder))
 
 
@@ -242,6 +247,7 @@ def top_articles_with_degrees(spark: SparkSession, folder: str,
                               k: int = 10) -> DataFrame:
     """Top articles with their in- and out-degrees."""
     g = article_graph(spark, folder)
+    g = Graph(g.vertices, materialize(g.edges.select("src", "dst"), "links"))
     top = cut_lineage(top_ranked(pagerank(g).select("id", "name", "pagerank"),
                                  k, extra=["name"]))
     # At most k ids: broadcast them and count only the edges that touch them.

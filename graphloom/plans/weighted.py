@@ -17,7 +17,8 @@ from graphloom.operators.messages import (
 from graphloom.operators.pagerank import pagerank
 from graphloom.operators.paths import (
     check_source, multi_source_costs, predecessor_tree, render_route,
-    shortest_path_costs as _costs, shortest_paths as _paths)
+    shortest_path_costs as _costs, shortest_path_lengths,
+    shortest_paths as _paths)
 from graphloom.operators.propagation import (
     graph_max as _graph_max, max_value_messages as _messages,
     propagate_max_rounds)
@@ -222,8 +223,7 @@ def unreachable_nodes(spark: SparkSession, folder: str,
 def reachability_summary(spark: SparkSession, folder: str,
                          source=DEFAULT_SOURCE) -> DataFrame:
     """Counts, largest cost, cost total and longest chosen path."""
-    paths = shortest_paths(spark, folder, source)
-    return paths.agg(
+    return shortest_path_lengths(path_graph(spark, folder), source).agg(
         F.lit(source).cast("bigint").alias("source"),
         F.count(F.lit(1)).alias("nodes"),
         F.count("cost").alias("reached"),
@@ -255,7 +255,7 @@ def hot_source_costs(spark: SparkSession, folder: str,
 def farthest_nodes(spark: SparkSession, folder: str, k: int = 10,
                    source=DEFAULT_SOURCE) -> DataFrame:
     """The ``k`` reached nodes with the greatest cost."""
-    paths = shortest_paths(spark, folder, source).where(
+    paths = shortest_path_lengths(path_graph(spark, folder), source).where(
         F.col("cost").isNotNull())
     order = [F.col("cost").desc(), F.col("hops").desc(), F.col("id").asc()]
     top = paths.orderBy(*order).limit(k)
