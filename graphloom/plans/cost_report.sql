@@ -2,162 +2,12 @@ WITH nv AS (SELECT DISTINCT node_id AS id, label, value FROM nodes),
 ka AS (SELECT src, dst, weight FROM arcs WHERE src IN (SELECT id FROM nv) AND dst IN (SELECT id FROM nv)),
 va AS (SELECT src, dst, CAST(weight AS BIGINT) AS weight FROM ka WHERE weight IS NOT NULL AND weight >= 0),
 c0 AS (SELECT id, CASE WHEN id = 0 THEN 0::BIGINT END AS cost FROM nv),
-c1 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c0 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c0 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c2 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c1 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c1 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c3 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c2 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c2 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c4 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c3 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c3 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c5 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c4 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c4 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c6 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c5 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c5 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c7 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c6 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c6 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c8 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c7 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c7 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c9 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c8 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c8 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c10 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c9 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c9 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c11 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c10 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c10 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c12 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c11 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c11 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c13 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c12 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c12 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c14 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c13 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c13 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c15 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c14 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c14 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c16 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c15 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c15 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c17 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c16 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c16 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c18 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c17 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c17 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c19 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c18 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c18 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c20 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c19 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c19 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c21 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c20 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c20 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c22 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c21 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c21 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c23 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c22 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c22 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c24 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c23 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c23 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c25 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c24 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c24 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c26 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c25 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c25 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c27 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c26 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c26 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c28 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c27 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c27 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c29 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c28 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c28 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c30 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c29 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c29 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c31 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c30 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c30 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c32 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c31 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c31 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c33 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c32 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c32 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c34 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c33 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c33 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c35 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c34 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c34 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c36 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c35 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c35 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c37 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c36 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c36 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c38 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c37 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c37 p ON p.id = a.src
-    WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
-c39 AS MATERIALIZED (
-  SELECT c.id, least(c.cost, m.cost) AS cost FROM c38 c LEFT JOIN (
-    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c38 p ON p.id = a.src
+-- for i in 1..39
+c{i} AS MATERIALIZED (
+  SELECT c.id, least(c.cost, m.cost) AS cost FROM c{i-1} c LEFT JOIN (
+    SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c{i-1} p ON p.id = a.src
     WHERE p.cost IS NOT NULL GROUP BY a.dst) m ON m.id = c.id),
+-- end
 c40 AS MATERIALIZED (
   SELECT c.id, least(c.cost, m.cost) AS cost FROM c39 c LEFT JOIN (
     SELECT a.dst AS id, min(p.cost + a.weight) AS cost FROM va a JOIN c39 p ON p.id = a.src

@@ -20,71 +20,13 @@ edges AS (
 rs AS (SELECT col0 AS reset FROM (VALUES (1 - 0.70::DOUBLE), (1 - 0.75::DOUBLE), (1 - 0.80::DOUBLE), (1 - 0.85::DOUBLE), (1 - 0.90::DOUBLE), (1 - 0.95::DOUBLE)) t),
 od AS (SELECT src, count(*) AS deg FROM edges GROUP BY src),
 r0 AS (SELECT rs.reset, v.id, 1.0::DOUBLE AS rank FROM verts v, rs),
-r1 AS MATERIALIZED (
+-- for i in 1..11
+r{i} AS MATERIALIZED (
   SELECT b.reset, b.id, b.reset + (1 - b.reset) * coalesce(s.s, 0) AS rank
   FROM r0 b LEFT JOIN (
     SELECT p.reset, e.dst, sum(p.rank / od.deg) AS s
-    FROM edges e JOIN r0 p ON e.src = p.id JOIN od ON e.src = od.src
-    GROUP BY p.reset, e.dst) s ON s.reset = b.reset AND s.dst = b.id),
-r2 AS MATERIALIZED (
-  SELECT b.reset, b.id, b.reset + (1 - b.reset) * coalesce(s.s, 0) AS rank
-  FROM r0 b LEFT JOIN (
-    SELECT p.reset, e.dst, sum(p.rank / od.deg) AS s
-    FROM edges e JOIN r1 p ON e.src = p.id JOIN od ON e.src = od.src
-    GROUP BY p.reset, e.dst) s ON s.reset = b.reset AND s.dst = b.id),
-r3 AS MATERIALIZED (
-  SELECT b.reset, b.id, b.reset + (1 - b.reset) * coalesce(s.s, 0) AS rank
-  FROM r0 b LEFT JOIN (
-    SELECT p.reset, e.dst, sum(p.rank / od.deg) AS s
-    FROM edges e JOIN r2 p ON e.src = p.id JOIN od ON e.src = od.src
-    GROUP BY p.reset, e.dst) s ON s.reset = b.reset AND s.dst = b.id),
-r4 AS MATERIALIZED (
-  SELECT b.reset, b.id, b.reset + (1 - b.reset) * coalesce(s.s, 0) AS rank
-  FROM r0 b LEFT JOIN (
-    SELECT p.reset, e.dst, sum(p.rank / od.deg) AS s
-    FROM edges e JOIN r3 p ON e.src = p.id JOIN od ON e.src = od.src
-    GROUP BY p.reset, e.dst) s ON s.reset = b.reset AND s.dst = b.id),
-r5 AS MATERIALIZED (
-  SELECT b.reset, b.id, b.reset + (1 - b.reset) * coalesce(s.s, 0) AS rank
-  FROM r0 b LEFT JOIN (
-    SELECT p.reset, e.dst, sum(p.rank / od.deg) AS s
-    FROM edges e JOIN r4 p ON e.src = p.id JOIN od ON e.src = od.src
-    GROUP BY p.reset, e.dst) s ON s.reset = b.reset AND s.dst = b.id),
-r6 AS MATERIALIZED (
-  SELECT b.reset, b.id, b.reset + (1 - b.reset) * coalesce(s.s, 0) AS rank
-  FROM r0 b LEFT JOIN (
-    SELECT p.reset, e.dst, sum(p.rank / od.deg) AS s
-    FROM edges e JOIN r5 p ON e.src = p.id JOIN od ON e.src = od.src
-    GROUP BY p.reset, e.dst) s ON s.reset = b.reset AND s.dst = b.id),
-r7 AS MATERIALIZED (
-  SELECT b.reset, b.id, b.reset + (1 - b.reset) * coalesce(s.s, 0) AS rank
-  FROM r0 b LEFT JOIN (
-    SELECT p.reset, e.dst, sum(p.rank / od.deg) AS s
-    FROM edges e JOIN r6 p ON e.src = p.id JOIN od ON e.src = od.src
-    GROUP BY p.reset, e.dst) s ON s.reset = b.reset AND s.dst = b.id),
-r8 AS MATERIALIZED (
-  SELECT b.reset, b.id, b.reset + (1 - b.reset) * coalesce(s.s, 0) AS rank
-  FROM r0 b LEFT JOIN (
-    SELECT p.reset, e.dst, sum(p.rank / od.deg) AS s
-    FROM edges e JOIN r7 p ON e.src = p.id JOIN od ON e.src = od.src
-    GROUP BY p.reset, e.dst) s ON s.reset = b.reset AND s.dst = b.id),
-r9 AS MATERIALIZED (
-  SELECT b.reset, b.id, b.reset + (1 - b.reset) * coalesce(s.s, 0) AS rank
-  FROM r0 b LEFT JOIN (
-    SELECT p.reset, e.dst, sum(p.rank / od.deg) AS s
-    FROM edges e JOIN r8 p ON e.src = p.id JOIN od ON e.src = od.src
-    GROUP BY p.reset, e.dst) s ON s.reset = b.reset AND s.dst = b.id),
-r10 AS MATERIALIZED (
-  SELECT b.reset, b.id, b.reset + (1 - b.reset) * coalesce(s.s, 0) AS rank
-  FROM r0 b LEFT JOIN (
-    SELECT p.reset, e.dst, sum(p.rank / od.deg) AS s
-    FROM edges e JOIN r9 p ON e.src = p.id JOIN od ON e.src = od.src
-    GROUP BY p.reset, e.dst) s ON s.reset = b.reset AND s.dst = b.id),
-r11 AS MATERIALIZED (
-  SELECT b.reset, b.id, b.reset + (1 - b.reset) * coalesce(s.s, 0) AS rank
-  FROM r0 b LEFT JOIN (
-    SELECT p.reset, e.dst, sum(p.rank / od.deg) AS s
-    FROM edges e JOIN r10 p ON e.src = p.id JOIN od ON e.src = od.src
+    FROM edges e JOIN r{i-1} p ON e.src = p.id JOIN od ON e.src = od.src
     GROUP BY p.reset, e.dst) s ON s.reset = b.reset AND s.dst = b.id),
+-- end
 sw AS (SELECT round(1 - reset, 2) AS damping, id, pagerank FROM (SELECT reset, id, rank * count(*) OVER (PARTITION BY reset) / sum(rank) OVER (PARTITION BY reset) AS pagerank FROM r11))
 SELECT damping, id, pagerank FROM sw

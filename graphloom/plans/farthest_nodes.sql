@@ -2,279 +2,15 @@ WITH nv AS (SELECT DISTINCT node_id AS id, label, value FROM nodes),
 ka AS (SELECT src, dst, weight FROM arcs WHERE src IN (SELECT id FROM nv) AND dst IN (SELECT id FROM nv)),
 va AS (SELECT src, dst, CAST(weight AS BIGINT) AS weight FROM ka WHERE weight IS NOT NULL AND weight >= 0),
 p0 AS (SELECT id, CASE WHEN id = 0 THEN 0::BIGINT END AS cost, CASE WHEN id = 0 THEN 0 END AS hops, CASE WHEN id = 0 THEN [id] END AS path FROM nv),
-p1 AS MATERIALIZED (
+-- for i in 1..39
+p{i} AS MATERIALIZED (
   SELECT id, cost, hops, path FROM (
     SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p0
+      SELECT id, cost, hops, path FROM p{i-1}
       UNION ALL
       SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p0 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p2 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p1
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p1 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p3 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p2
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p2 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p4 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p3
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p3 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p5 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p4
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p4 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p6 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p5
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p5 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p7 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p6
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p6 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p8 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p7
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p7 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p9 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p8
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p8 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p10 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p9
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p9 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p11 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p10
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p10 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p12 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p11
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p11 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p13 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p12
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p12 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p14 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p13
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p13 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p15 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p14
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p14 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p16 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p15
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p15 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p17 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p16
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p16 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p18 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p17
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p17 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p19 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p18
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p18 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p20 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p19
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p19 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p21 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p20
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p20 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p22 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p21
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p21 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p23 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p22
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p22 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p24 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p23
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p23 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p25 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p24
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p24 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p26 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p25
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p25 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p27 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p26
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p26 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p28 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p27
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p27 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p29 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p28
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p28 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p30 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p29
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p29 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p31 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p30
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p30 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p32 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p31
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p31 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p33 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p32
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p32 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p34 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p33
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p33 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p35 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p34
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p34 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p36 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p35
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p35 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p37 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p36
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p36 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p38 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p37
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p37 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
-p39 AS MATERIALIZED (
-  SELECT id, cost, hops, path FROM (
-    SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (
-      SELECT id, cost, hops, path FROM p38
-      UNION ALL
-      SELECT a.dst, p.cost + a.weight, p.hops + 1, list_append(p.path, a.dst)
-      FROM va a JOIN p38 p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
+      FROM va a JOIN p{i-1} p ON p.id = a.src WHERE p.cost IS NOT NULL AND NOT list_contains(p.path, a.dst))) WHERE rn = 1),
+-- end
 p40 AS MATERIALIZED (
   SELECT id, cost, hops, path FROM (
     SELECT * , row_number() OVER (PARTITION BY id ORDER BY cost IS NULL, cost, hops, path) AS rn FROM (

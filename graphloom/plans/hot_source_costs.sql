@@ -3,201 +3,13 @@ ka AS (SELECT src, dst, weight FROM arcs WHERE src IN (SELECT id FROM nv) AND ds
 va AS (SELECT src, dst, CAST(weight AS BIGINT) AS weight FROM ka WHERE weight IS NOT NULL AND weight >= 0),
 srcs AS (SELECT id AS source FROM nv WHERE id BETWEEN 0 AND 15),
 m0 AS (SELECT source, source AS id, 0::BIGINT AS cost FROM srcs),
-m1 AS MATERIALIZED (
+-- for i in 1..39
+m{i} AS MATERIALIZED (
   SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m0
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m0 p ON p.id = a.src)
-  GROUP BY source, id),
-m2 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m1
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m1 p ON p.id = a.src)
-  GROUP BY source, id),
-m3 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m2
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m2 p ON p.id = a.src)
-  GROUP BY source, id),
-m4 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m3
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m3 p ON p.id = a.src)
-  GROUP BY source, id),
-m5 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m4
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m4 p ON p.id = a.src)
-  GROUP BY source, id),
-m6 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m5
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m5 p ON p.id = a.src)
-  GROUP BY source, id),
-m7 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m6
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m6 p ON p.id = a.src)
-  GROUP BY source, id),
-m8 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m7
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m7 p ON p.id = a.src)
-  GROUP BY source, id),
-m9 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m8
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m8 p ON p.id = a.src)
-  GROUP BY source, id),
-m10 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m9
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m9 p ON p.id = a.src)
-  GROUP BY source, id),
-m11 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m10
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m10 p ON p.id = a.src)
-  GROUP BY source, id),
-m12 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m11
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m11 p ON p.id = a.src)
-  GROUP BY source, id),
-m13 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m12
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m12 p ON p.id = a.src)
-  GROUP BY source, id),
-m14 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m13
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m13 p ON p.id = a.src)
-  GROUP BY source, id),
-m15 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m14
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m14 p ON p.id = a.src)
-  GROUP BY source, id),
-m16 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m15
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m15 p ON p.id = a.src)
-  GROUP BY source, id),
-m17 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m16
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m16 p ON p.id = a.src)
-  GROUP BY source, id),
-m18 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m17
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m17 p ON p.id = a.src)
-  GROUP BY source, id),
-m19 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m18
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m18 p ON p.id = a.src)
-  GROUP BY source, id),
-m20 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m19
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m19 p ON p.id = a.src)
-  GROUP BY source, id),
-m21 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m20
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m20 p ON p.id = a.src)
-  GROUP BY source, id),
-m22 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m21
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m21 p ON p.id = a.src)
-  GROUP BY source, id),
-m23 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m22
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m22 p ON p.id = a.src)
-  GROUP BY source, id),
-m24 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m23
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m23 p ON p.id = a.src)
-  GROUP BY source, id),
-m25 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m24
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m24 p ON p.id = a.src)
-  GROUP BY source, id),
-m26 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m25
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m25 p ON p.id = a.src)
-  GROUP BY source, id),
-m27 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m26
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m26 p ON p.id = a.src)
-  GROUP BY source, id),
-m28 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m27
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m27 p ON p.id = a.src)
-  GROUP BY source, id),
-m29 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m28
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m28 p ON p.id = a.src)
-  GROUP BY source, id),
-m30 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m29
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m29 p ON p.id = a.src)
-  GROUP BY source, id),
-m31 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m30
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m30 p ON p.id = a.src)
-  GROUP BY source, id),
-m32 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m31
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m31 p ON p.id = a.src)
-  GROUP BY source, id),
-m33 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m32
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m32 p ON p.id = a.src)
-  GROUP BY source, id),
-m34 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m33
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m33 p ON p.id = a.src)
-  GROUP BY source, id),
-m35 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m34
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m34 p ON p.id = a.src)
-  GROUP BY source, id),
-m36 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m35
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m35 p ON p.id = a.src)
-  GROUP BY source, id),
-m37 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m36
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m36 p ON p.id = a.src)
-  GROUP BY source, id),
-m38 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m37
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m37 p ON p.id = a.src)
-  GROUP BY source, id),
-m39 AS MATERIALIZED (
-  SELECT source, id, min(cost) AS cost FROM (
-    SELECT * FROM m38
-    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m38 p ON p.id = a.src)
+    SELECT * FROM m{i-1}
+    UNION ALL SELECT p.source, a.dst, p.cost + a.weight FROM va a JOIN m{i-1} p ON p.id = a.src)
   GROUP BY source, id),
+-- end
 m40 AS MATERIALIZED (
   SELECT source, id, min(cost) AS cost FROM (
     SELECT * FROM m39

@@ -3,123 +3,11 @@ ka AS (SELECT src, dst, weight FROM arcs WHERE src IN (SELECT id FROM nv) AND ds
 va AS (SELECT src, dst, CAST(weight AS BIGINT) AS weight FROM ka WHERE weight IS NOT NULL AND weight >= 0),
 pe AS (SELECT DISTINCT src, dst FROM ka),
 v0 AS (SELECT id, value FROM nv),
-v1 AS MATERIALIZED (
+-- for i in 1..39
+v{i} AS MATERIALIZED (
   SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v0 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v0 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v2 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v1 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v1 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v3 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v2 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v2 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v4 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v3 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v3 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v5 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v4 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v4 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v6 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v5 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v5 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v7 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v6 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v6 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v8 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v7 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v7 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v9 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v8 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v8 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v10 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v9 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v9 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v11 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v10 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v10 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v12 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v11 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v11 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v13 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v12 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v12 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v14 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v13 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v13 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v15 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v14 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v14 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v16 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v15 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v15 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v17 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v16 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v16 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v18 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v17 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v17 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v19 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v18 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v18 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v20 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v19 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v19 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v21 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v20 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v20 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v22 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v21 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v21 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v23 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v22 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v22 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v24 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v23 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v23 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v25 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v24 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v24 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v26 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v25 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v25 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v27 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v26 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v26 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v28 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v27 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v27 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v29 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v28 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v28 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v30 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v29 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v29 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v31 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v30 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v30 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v32 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v31 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v31 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v33 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v32 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v32 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v34 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v33 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v33 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v35 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v34 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v34 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v36 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v35 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v35 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v37 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v36 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v36 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v38 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v37 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v37 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
-v39 AS MATERIALIZED (
-  SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
-  FROM v38 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v38 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
+  FROM v{i-1} v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v{i-1} p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id),
+-- end
 v40 AS MATERIALIZED (
   SELECT v.id, CASE WHEN m.value IS NULL THEN v.value WHEN v.value IS NULL THEN m.value ELSE greatest(v.value, m.value) END AS value
   FROM v39 v LEFT JOIN (SELECT e.dst AS id, max(p.value) AS value FROM pe e JOIN v39 p ON p.id = e.src GROUP BY e.dst) m ON m.id = v.id)
