@@ -125,6 +125,29 @@ def multi_source_costs(g: Graph, sources: list, weight_col: str = "weight"
         "source", "id", "cost")
 
 
+def closure_costs(g: Graph, source, closed: list, weight_col: str = "weight"
+                  ) -> DataFrame:
+    """``(closed, id, cost)``: least costs when one vertex at a time is closed.
+
+    No path may enter the closed vertex.  Closing the source itself changes
+    nothing, since no cheapest path returns to it, so ``closed = source`` gives
+    the ordinary costs.  All closures share one loop and one edge layout.
+    """
+    check_source(g.vertices, source)
+    layout = _weighted_layout(g, weight_col)
+    keys = F.array(*[F.lit(c).cast("bigint") for c in closed])
+    is_src = F.col("id") == F.lit(source)
+    state = g.vertices.select(
+        F.explode(keys).alias("closed"), "id",
+        F.when(is_src, F.lit(0).cast("bigint")).alias("cost"),
+        is_src.alias(ACTIVE))
+    return relax(layout, state, "cost",
+                 message=lambda: F.when(F.col("dst") != F.col("closed"),
+                                        F.col("cost") + F.col("weight")),
+                 merge=F.min, better=null_or(lambda new, old: new < old),
+                 row_bytes=lambda _round: 40, keys=("closed",)).state
+
+
 def render_route(paths: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``route``: the path's display labels as ``[A,C,E]``.
 

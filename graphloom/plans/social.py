@@ -10,8 +10,8 @@ from graphloom.operators.graph import (
     Graph, flag_endpoints, join_side, require_unique_ids)
 from graphloom.operators.pagerank import pagerank, top_ranked
 from graphloom.operators.ranking import (
-    damping_sweep, distribution_stats, rank_stabilization)
-from graphloom.session import scratch_dir
+    damping_sweep, distribution_stats, rank_stabilization, top_per_group)
+from graphloom.session import materialize, scratch_dir
 from graphloom.sources.tables import read_table
 
 MAX_PLAUSIBLE_AGE = 130
@@ -90,6 +90,34 @@ def follower_counts(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("friended_by", F.lit(0)).alias("friended_by")))
 
 
+def friend_suggestion_job(spark: SparkSession, folder: str,
+                          k: int = 10) -> DataFrame:
+    """The ``k`` persons who share most friends with each person, not yet friends.
+
+    Friendship has no direction and counts once.  The work grows with the sum
+    of squared friend counts, which people keep small; the join on the shared
+    friend is written under adaptive execution, which splits a popular one.
+    """
+    pairs = (social_edges(spark, folder)
+             .where("relationship = 'friend' AND src <> dst")
+             .select(F.explode(F.array(
+                 F.struct(F.col("src").alias("person_id"),
+                          F.col("dst").alias("friend")),
+                 F.struct(F.col("dst").alias("person_id"),
+                          F.col("src").alias("friend")))).alias("pair"))
+             .select("pair.*").distinct())
+    friends = materialize(pairs, "friends")
+    others = friends.select(F.col("person_id").alias("id"), "friend")
+    shared = (friends.join(others, "friend").where("person_id <> id")
+              .groupBy("person_id", "id")
+              .agg(F.count(F.lit(1)).alias("mutual_friends")))
+    new = shared.join(friends.select("person_id", F.col("friend").alias("id")),
+                      ["person_id", "id"], "left_anti")
+    return top_per_group(new, "person_id", k, "mutual_friends").select(
+        "person_id", "position", F.col("id").alias("suggested_id"),
+        "mutual_friends")
+
+
 def relationship_type_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored type spelling, its normalised form and its row count."""
     return (relationships(spark, folder)

@@ -16,7 +16,7 @@ from graphloom.operators.messages import (
     aggregate_messages as _agg, pregel as _pregel)
 from graphloom.operators.pagerank import pagerank
 from graphloom.operators.paths import (
-    check_source, multi_source_costs, predecessor_tree, render_route,
+    check_source, closure_costs, multi_source_costs, predecessor_tree, render_route,
     shortest_path_costs as _costs, shortest_path_lengths,
     shortest_paths as _paths)
 from graphloom.operators.propagation import (
@@ -252,6 +252,31 @@ def hot_source_costs(spark: SparkSession, folder: str,
     return multi_source_costs(g, sorted(present))
 
 
+def hub_closure_job(spark: SparkSession, folder: str, source=DEFAULT_SOURCE,
+                    close: tuple = HUB_SOURCES[1:]) -> DataFrame:
+    """What closing each hub in turn costs the nodes that ``source`` reaches.
+
+    ``cut_off`` nodes can't be reached any more, ``delayed`` ones only at a
+    higher cost; ``added_cost`` sums the increases.
+    """
+    g = path_graph(spark, folder)
+    present = [r["id"] for r in g.vertices.where(
+        F.col("id").isin(list(close)) & (F.col("id") != F.lit(source)))
+        .select("id").collect()]
+    costs = closure_costs(g, source, [source, *sorted(present)])
+    usual = costs.where(F.col("closed") == F.lit(source)).select(
+        "id", F.col("cost").alias("usual"))
+    more = F.col("cost") - F.col("usual")
+    other = F.col("id") != F.col("closed")
+    return (costs.where(F.col("closed") != F.lit(source)).join(usual, "id")
+            .groupBy("closed").agg(
+                F.count_if(other & F.col("usual").isNotNull()
+                           & F.col("cost").isNull()).alias("cut_off"),
+                F.count_if(other & (more > 0)).alias("delayed"),
+                F.coalesce(F.sum(F.when(other, more)), F.lit(0))
+                .cast("bigint").alias("added_cost")))
+
+
 def farthest_nodes(spark: SparkSession, folder: str, k: int = 10,
                    source=DEFAULT_SOURCE) -> DataFrame:
     """The ``k`` reached nodes with the greatest cost."""
