@@ -206,8 +206,11 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]
                  ) -> Iterator[pa.RecordBatch]:
     """First pass over a shard: whole runs seen earlier, and open borders.
 
-    ``open`` rows are the first occurrence of a content whose anchor has other
-    contents too.  Rows that were settled before the shuffle pass through.
+    ``open`` rows are those of the smallest document that has their content,
+    where other documents have the anchor in other contents.  Each of its
+    occurrences is open if an even smaller document has the anchor, as that
+    document may have some of the windows; otherwise one stands for all.  Rows
+    that were settled before the shuffle pass through.
     """
     tables = []
     for batch in batches:
@@ -231,11 +234,14 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]
     repeated = doc[order] > _least_per_group(order, new_content, doc)
     contents = np.add.reduceat(new_content.astype(np.int64),
                                np.flatnonzero(new_anchor))
-    is_open = new_content & (contents[np.cumsum(new_anchor) - 1] > 1)
+    # Rows that repeat a document have the same runs again.
+    new_place = new_content | np.append(True, start[order][1:]
+                                        != start[order][:-1])
+    later = doc[order] > _least_per_group(order, new_anchor, doc)
+    is_open = (~repeated & (new_content | (new_place & later))
+               & (contents[np.cumsum(new_anchor) - 1] > 1))
     # Contents that differ within one document only need no second look.
-    group = np.flatnonzero(new_anchor)
-    several = (np.minimum.reduceat(doc[order], group)
-               != np.maximum.reduceat(doc[order], group))
+    several = np.logical_or.reduceat(later, np.flatnonzero(new_anchor))
     is_open &= several[np.cumsum(new_anchor) - 1]
     keep = order[repeated | is_open]
     if len(keep):

@@ -124,6 +124,22 @@ def test_repeated_strings_are_cut_as_by_hand(spark, texts):
     assert {r[0]: tuple(r[1:]) for r in rows} == cut_by_hand(texts)
 
 
+def test_passages_that_a_document_repeats_are_cut_each_time(spark):
+    rng = random.Random(17)
+    part = lambda size: "".join(rng.choices("abcdefghijklmnop ", k=size))
+    for size in (50, 60, 90):
+        p, c, d = part(size), part(70), part(70)
+        repeating = [(1, part(80) + p + part(80)),
+                     (2, c + p + d + part(60) + c + p + d),
+                     (3, d + part(55) + c + p), (4, p + d + p + d)]
+        repeating += repeating[1:2]
+        rows = repeated_text.cut_summary(repeated_text.remove_repeats(
+            docs(spark, repeating))).collect()
+        assert len(rows) == len(repeating)
+        assert {r[0]: tuple(r[1:]) for r in rows} == cut_by_hand(
+            dict(repeating).items())
+
+
 def test_crowded_anchors_change_the_shards_but_not_the_result(
         spark, monkeypatch):
     rng = random.Random(11)
