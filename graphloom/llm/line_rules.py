@@ -138,22 +138,24 @@ def judge_documents(docs: DataFrame, share: float = LINE_SHARE,
     ``n_repeat_words``, ``own_words`` (words left without boilerplate lines),
     ``base_failed`` and ``kept``.  Words end at ASCII white space.  A NULL text
     has no words; documents without a source form a host of their own; rows
-    without a ``doc_id`` are left out.
+    without a ``doc_id`` are left out.  Each row is judged by its own lines, also
+    where rows repeat a ``doc_id``.
     """
     measured = materialize(docs.select(
         F.col("doc_id").cast("bigint"), F.coalesce(
             F.col("source").cast("string"), F.lit("")).alias("host"), "text")
-        .where("doc_id IS NOT NULL").mapInArrow(_run, _STATS), "measured-docs")
-    removed = (measured.select("doc_id", "host", F.explode("lines").alias("l"))
-               .select("doc_id", "host", "l.hash", "l.words")
+        .where("doc_id IS NOT NULL").mapInArrow(_run, _STATS)
+        .withColumn("row", F.monotonically_increasing_id()), "measured-docs")
+    removed = (measured.select("row", "host", F.explode("lines").alias("l"))
+               .select("row", "host", "l.hash", "l.words")
                .join(boilerplate_lines(measured, share, documents),
                      ["host", "hash"])
-               .groupBy("doc_id").agg(F.sum("words").alias("removed")))
+               .groupBy("row").agg(F.sum("words").alias("removed")))
     own = F.col("n_words") - F.coalesce("removed", F.lit(0))
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words")
                  > MOST_REPEATED_PERCENT * F.col("n_words")))
-    return measured.join(removed, "doc_id", "left").select(
+    return measured.join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", own.alias("own_words"),
         failed.alias("base_failed"),

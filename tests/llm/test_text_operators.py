@@ -185,6 +185,20 @@ def test_boilerplate_lines_deplete_documents(spark):
     assert line_rules.judge_documents(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_lose_their_boilerplate_once(spark):
+    rng = random.Random(9)
+    own = lambda n: " ".join(str(rng.random()) for _ in range(n))
+    menu = own(30)
+    rows = [(i, f"{menu}\n{own(70)}", "a") for i in range(30)]
+    rows += [rows[0], rows[0], (1, own(50), "a"), (2, f"{menu}\n{own(40)}", "b")]
+    got = line_rules.judge_documents(spark.createDataFrame(
+        rows, "doc_id bigint, text string, source string")).collect()
+    assert all(r["kept"] for r in got)
+    assert sorted((r["doc_id"], r["n_words"], r["own_words"]) for r in got
+                  ) == sorted([(i, 100, 70) for i in [0, 0, *range(30)]]
+                              + [(1, 50, 50), (2, 70, 70)])
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Half shouted or symbol-ridden texts, and a third with made-up insults."""
