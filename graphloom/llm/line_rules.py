@@ -119,8 +119,8 @@ def _run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def boilerplate_lines(measured: DataFrame, share: float = LINE_SHARE,
                       documents: int = LINE_DOCUMENTS) -> DataFrame:
     """``(host, hash)`` of lines in too many different texts of a host."""
-    sizes = measured.groupBy("host").agg(
-        F.approx_count_distinct("content", 0.01).alias("texts"))
+    sizes = measured.select("host", "content").distinct().groupBy("host").agg(
+        F.count(F.lit(1)).alias("texts"))
     lines = (measured.select("host", "content", F.explode("lines").alias("l"))
              .select("host", "content", "l.hash").distinct()
              .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"))

@@ -199,6 +199,18 @@ def test_repeated_rows_lose_their_boilerplate_once(spark):
                               + [(1, 50, 50), (2, 70, 70)])
 
 
+def test_boilerplate_limit_counts_the_texts_of_a_host_exactly(spark):
+    # Forty hosts; a line in 30 texts is over 1 % of 2,999 but not of 3,000.
+    measured = spark.range(40 * 3000).selectExpr(
+        "cast(id % 40 AS string) AS host", "xxhash64(id) AS content",
+        "id div 40 AS n").where("n < 2999 OR cast(host AS int) % 2 = 0").selectExpr(
+        "host", "content", "IF(n < 30, array(named_struct('hash', 1L, 'words', 5)),"
+        " array()) AS lines")
+    found = line_rules.boilerplate_lines(measured.unionByName(measured))
+    assert sorted(int(r["host"]) for r in found.collect()) == list(
+        range(1, 40, 2))
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Half shouted or symbol-ridden texts, and a third with made-up insults."""
