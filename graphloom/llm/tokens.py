@@ -6,7 +6,9 @@ read once by the caller and travels with the job, so executors need no copy.
 Splitting at single spaces never changes the ids, because the vocabulary's
 split pattern attaches one space to the word behind it.  Each space-separated
 chunk is therefore encoded once per worker and looked up afterwards; texts with
-longer runs of white space around a space are encoded as a whole.
+longer runs of white space around a space are encoded as a whole.  So are texts
+with the vocabulary's one control token, ``<|endoftext|>``, which is cut out before
+the split and has the id after the last rank.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import tiktoken
 # The vocabulary's own pattern for cutting a text before merging bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
                  r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+CONTROL_TOKEN = "<|endoftext|>"
 CACHED_CHUNKS = 400_000
 
 _wide_space = re.compile(r"\s \s|\s \Z")
@@ -34,15 +37,15 @@ class Encoder:
                  map(bytes.split, rank_file.splitlines())}
         self._encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-            special_tokens={})
+            special_tokens={CONTROL_TOKEN: max(ranks.values()) + 1})
         self._chunks: dict[str, bytes] = {}
 
     def _plain(self, text: str) -> bytes:
         return self._encoding.encode_to_numpy(
-            text, disallowed_special=()).astype("<u4").tobytes()
+            text, allowed_special="all").astype("<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if _wide_space.search(text):
+        if CONTROL_TOKEN in text or _wide_space.search(text):
             return self._plain(text)
         first, *rest = text.split(" ")
         known = self._chunks

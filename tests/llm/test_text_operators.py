@@ -28,11 +28,12 @@ def test_chunked_encoding_equals_the_tokenizer():
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"],
                                              "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     encoder = tokens.Encoder(vocabulary())
     rng = random.Random(1)
     texts = [t or "" for t in ODD_TEXTS] + [
         "".join(rng.choices("ab .\n\t é'1", k=40)) for _ in range(500)]
+    texts += ["".join(rng.choices(["a", " ", "\n", "<|endoftext|>", "<|", "é"],
+                                  k=12)) for _ in range(500)]
     for text in texts:
         assert tokens.as_ids(encoder.encode(text)).tolist() == whole.encode(
             text, add_special_tokens=False).ids, repr(text)
