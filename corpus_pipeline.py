@@ -29,10 +29,23 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str
                            ) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Documents without an id are grouped like all others and stay where their
+    group has no document with an id.  Of equal rows one is kept.  Rows with one
+    id but different texts are judged as different documents.
+    """
+    # Ids can be missing or repeated, so a hash of id and text names a document.
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(
+        keyed.select(F.col("_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_key"), "component_id")
+    ids = keyed.groupBy("_key").agg(F.min("doc_id").alias("doc_id"))
+    first = groups.join(ids, "_key").groupBy("component_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull(), "doc_id", "_key")).alias("least")).select(
+        F.col("least._key").alias("_key"))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(
+        ["_key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str

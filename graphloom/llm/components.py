@@ -52,9 +52,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     table gives no rows.
     """
     links = materialize(
-        links.select(F.least("a", "b").alias("a"), F.greatest("a", "b")
-                     .alias("b"), (F.col("a") + F.col("b")).alias("both"))
-        .where("both IS NOT NULL AND a < b").select("a", "b").distinct(),
+        links.where("a IS NOT NULL AND b IS NOT NULL AND a != b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct(),
         "links")
     seen = _signature(links)
     while seen[0]:

@@ -96,9 +96,12 @@ def test_grid_finds_every_near_pair(spark):
 def test_components_of_long_chains_and_odd_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (5, 5),
                                                (None, 3), (70, 70)]
+    top = 2**63 - 1
+    links += [(top, top - 1), (-top, 1 - top)]
     got = {r["node"]: r["component"] for r in connected_components(
         spark.createDataFrame(links, "a bigint, b bigint")).collect()}
-    assert got == {i: 0 for i in range(41)} | {80: 80, 90: 80}
+    assert got == {i: 0 for i in range(41)} | {
+        80: 80, 90: 80, top: top - 1, top - 1: top - 1, -top: -top, 1 - top: -top}
 
 
 def cut_by_hand(texts, width=50):
