@@ -2,8 +2,8 @@
 
 Each function takes ``(spark, folder)``.  The folder holds Parquet tables:
 ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality,
-toxic)``, ``benchmark(item_id, text)``, ``pages(page_id, url, html)`` and
-``conversations(conv_id, turn, role, text)``.
+toxic)``, ``benchmark(item_id, text)``, ``pages(page_id, url, html)``,
+``embeddings(vec_id, embedding)`` and ``conversations(conv_id, turn, role, text)``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from graphloom.llm import (
     archive, decontaminate, line_rules, packing, quality, repeated_text,
-    simhash, toxicity, url_reputation)
+    simhash, toxicity, url_reputation, whitening, word_windows)
 from graphloom.session import scratch_dir
 from graphloom.sources.tables import read_table
 
@@ -91,3 +91,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return archive.read_archive(spark, place).select(
         "page_id", "payload_bytes", "payload_digest", "record_type",
         "refers_to")
+
+
+def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing repeated sequences of twenty words leaves of every document."""
+    return word_windows.remove_repeated_windows(
+        read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed",
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding."""
+    return whitening.whitened_components(read_table(spark, folder, "embeddings"))
