@@ -9,9 +9,9 @@ which is the active-edge rule of vertex-centric graph systems.  A round:
 2. evaluate the message and combine messages per destination with the merge
    aggregate; Spark runs it partially on the map side, so a hub destination
    receives one partial row per map partition;
-3. left-join the combined messages to the state (co-partitioned by the state
-   keys, no exchange of the state) and keep the better value;
-4. checkpoint the new state; the same job counts the changed vertices.
+3. look up the state of the vertices that got a message (co-partitioned by the
+   state keys, no exchange of the state) and keep the messages that improve it;
+4. checkpoint those rows, and only those: they are the next frontier.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.operators.changes import ChangedState
 from graphloom.operators.layout import EdgeLayout, frontier_messages
 from graphloom.session import cut_lineage_observed
 
@@ -34,6 +35,7 @@ class RelaxResult:
     state: DataFrame
     rounds: int            # rounds that changed at least one value
     converged: bool
+    written: int           # rows written after the first state
 
 
 def relax(layout: EdgeLayout, state: DataFrame, value: str,
@@ -54,38 +56,32 @@ def relax(layout: EdgeLayout, state: DataFrame, value: str,
     Raises when ``max_rounds`` is reached with values still changing.
     """
     all_keys = list(keys) + ["id"]
-    parts = layout.partitions
     state, seen = cut_lineage_observed(
-        state.repartition(parts, *all_keys),
-        active=F.sum(F.col(ACTIVE).cast("long")))
+        state.repartition(layout.partitions, *all_keys),
+        active=F.sum(F.col(ACTIVE).cast("long")), rows=F.count(F.lit(1)))
+    frontier = state.where(F.col(ACTIVE)).select(*all_keys, value)
+    kept = ChangedState(state.select(*all_keys, value), all_keys, seen["rows"])
     active = int(seen["active"] or 0)
     rounds = 0
     while active:
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(
                 f"values still changing after {max_rounds} rounds")
-        frontier = state.where(F.col(ACTIVE)).select(*all_keys, value)
         msgs = frontier_messages(
             layout, frontier, active,
             [*[F.col(k) for k in keys], message().alias("_msg")],
             BROADCAST_BYTES, row_bytes(rounds + 1))
         combined = (msgs.groupBy(*[F.col(k) for k in keys],
                                  F.col("dst").alias("id"))
-                    .agg(merge(F.col("_msg")).alias("_msg")))
-        joined = state.join(combined, all_keys, "left")
-        improved = F.coalesce(
-            F.col("_msg").isNotNull() & better(F.col("_msg"), F.col(value)),
-            F.lit(False))
-        nxt = joined.select(
-            *all_keys,
-            F.when(improved, F.col("_msg")).otherwise(F.col(value))
-            .alias(value),
-            improved.alias(ACTIVE))
-        state, seen = cut_lineage_observed(
-            nxt, active=F.sum(F.col(ACTIVE).cast("long")))
-        active = int(seen["active"] or 0)
+                    .agg(merge(F.col("_msg")).alias("_msg"))
+                    .where(F.col("_msg").isNotNull()))
+        improved = (kept.look_up(combined)
+                    .where(better(F.col("_msg"), F.col(value)))
+                    .select(*all_keys, F.col("_msg").alias(value)))
+        frontier, seen = kept.put(improved)
+        active = seen["rows"]
         rounds += 1 if active else 0
-    return RelaxResult(state.drop(ACTIVE), rounds, True)
+    return RelaxResult(kept.look_up(), rounds, True, kept.written)
 
 
 def null_or(cmp: Callable[[Column, Column], Column]

@@ -188,3 +188,23 @@ def triplets(g: Graph, src_prefix: str = "src_",
 def display_label(label: Column, vertex_id: Column) -> Column:
     """The stored label, or the id in decimal when the label is NULL."""
     return F.coalesce(label, vertex_id.cast("string"))
+
+
+def label_vertices(rows: DataFrame, vertices: DataFrame, id_col: str = "id",
+                   label_col: str = "label", display: str | None = None
+                   ) -> DataFrame:
+    """``rows`` with the display label of each vertex id in ``id_col``.
+
+    The label goes to column ``display`` (default ``<id_col>_label``) exactly as
+    ``vertices(id, label_col)`` stores it; a vertex without one, and an id that is no
+    vertex, show the id itself, and a NULL id gets NULL.  No row is lost or repeated,
+    also where ``vertices`` holds copies of a row.  A small vertex table is broadcast,
+    so that an id on very many rows is no hot key; with a larger one adaptive
+    execution splits it.
+    """
+    display = display or f"{id_col}_label"
+    labels = join_side(vertices.groupBy(F.col("id").alias("_labelled")).agg(
+        F.max(label_col).alias("_label")))
+    return (rows.join(labels, rows[id_col] == F.col("_labelled"), "left")
+            .select(*[rows[c] for c in rows.columns],
+                    display_label(F.col("_label"), rows[id_col]).alias(display)))

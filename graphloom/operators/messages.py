@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from graphloom.operators.changes import ChangedState
 from graphloom.operators.graph import (
     BROADCAST_LIMIT_BYTES, Graph, total_bytes)
-from graphloom.session import cut_lineage, cut_lineage_observed, materialize
+from graphloom.session import (
+    cut_lineage, cut_lineage_observed, materialize, shuffle_partitions)
 
 
 def aggregate_messages(g: Graph, state: Column, message: Column,
@@ -61,9 +63,9 @@ def pregel(g: Graph, initial: Column, message: Column,
 
     ``initial`` gives each vertex's starting state from its columns;
     ``update(state, msg)`` is the vertex program applied to vertices that
-    received a message.  Returns ``((id, state), rounds run)``.  Each round is
-    checkpointed, so the plan stays one round deep; the same job counts the
-    vertices that received a message and measures the state.
+    received a message.  Returns ``((id, state), rounds run)``.  Each round
+    checkpoints the vertices that received a message, so the plan stays shallow and
+    little is written when few are left; the same job counts and measures them.
 
     Edges meet their receiver's state by broadcast while the measured state is
     small.  A larger one is shuffled, and the round's messages are then written
@@ -71,29 +73,26 @@ def pregel(g: Graph, initial: Column, message: Column,
     """
     # Laid out once by sender: every round reuses it without another scan.
     edges = cut_lineage(g.edges.repartition("src"))
-    state = g.vertices.select(
-        "id", initial.alias("_state"), F.lit(True).alias("_active"))
+    state = g.vertices.select("id", initial.alias("_state")).repartition(
+        shuffle_partitions(g.vertices.sparkSession), "id")
     plain = isinstance(state.schema["_state"].dataType, AtomicType)
-    state, seen = cut_lineage_observed(state, size=total_bytes(state))
+    state, seen = cut_lineage_observed(state, size=total_bytes(state),
+                                       rows=F.count(F.lit(1)))
+    kept = ChangedState(state, ["id"], seen["rows"])
+    senders, size = state, seen["size"] or 0
     rounds = 0
     while max_iter is None or rounds < max_iter:
-        senders = state.where(F.col("_active")).select("id", "_state")
-        receivers = state.select("id", "_state")
-        small = plain and (seen["size"] or 0) <= BROADCAST_LIMIT_BYTES
-        msgs = _round(edges, senders, receivers, message, merge, where, small)
+        # Old values count too, so this never underestimates the state.
+        small = plain and size <= BROADCAST_LIMIT_BYTES
+        msgs = _round(edges, senders, kept.look_up(), message, merge, where, small)
         if not small:
             msgs = materialize(msgs, "messages")
-        joined = state.join(msgs, "id", "left")
-        got = F.col("msg").isNotNull()
-        updated = joined.select(
-            "id",
-            F.when(got, update(F.col("_state"), F.col("msg")))
-            .otherwise(F.col("_state")).alias("_state"),
-            got.alias("_active"))
-        state, seen = cut_lineage_observed(
-            updated, active=F.sum(F.col("_active").cast("long")),
-            size=total_bytes(updated))
+        updated = (kept.look_up(msgs.where(F.col("msg").isNotNull()))
+                   .select("id", update(F.col("_state"), F.col("msg"))
+                           .alias("_state")))
+        senders, seen = kept.put(updated, size=total_bytes(updated))
+        size += seen["size"] or 0
         rounds += 1
-        if not seen["active"]:
+        if not seen["rows"]:
             break
-    return state.select("id", F.col("_state").alias("state")), rounds
+    return kept.look_up().select("id", F.col("_state").alias("state")), rounds

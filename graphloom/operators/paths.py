@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.frontier import ACTIVE, RelaxResult, null_or, relax
-from graphloom.operators.graph import Graph
+from graphloom.operators.graph import Graph, label_vertices
 from graphloom.operators.layout import layout_edges
 
 
@@ -159,9 +159,9 @@ def render_route(paths: DataFrame, labels: DataFrame) -> DataFrame:
     steps = (paths.where(F.col("path").isNotNull())
              .select(F.col("id").alias("_target"),
                      F.posexplode("path").alias("pos", "id")))
-    named = steps.join(labels.select("id", "display"), "id", "left").select(
-        "_target", "pos", F.coalesce("display", F.col("id").cast("string"))
-        .alias("display"))
+    # Every route starts at the source: its id is on as many rows as there are
+    # routes.
+    named = label_vertices(steps, labels, label_col="display", display="display")
     routes = (named.groupBy("_target")
               .agg(F.array_sort(F.collect_list(F.struct("pos", "display")))
                    .alias("_steps"))

@@ -1,4 +1,4 @@
-"""Jobs built on article ranks: a title search index and a monthly history."""
+"""Jobs built on article ranks: a title search index, a monthly history, pages."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from graphloom.functions.time import utc_day
 from graphloom.operators.graph import Graph, join_side
+from graphloom.operators.ordered import positions
 from graphloom.operators.pagerank import pagerank
 from graphloom.operators.ranking import top_per_group
 from graphloom.plans.articles import (
@@ -89,3 +90,14 @@ def monthly_rank_history_job(spark: SparkSession, folder: str) -> DataFrame:
     # An article's rows are one per month, so its window stays short.
     before = F.lag("pagerank").over(Window.partitionBy("id").orderBy("month"))
     return scaled.withColumn("previous", before)
+
+
+def article_rank_positions(spark: SparkSession, folder: str, first: int = 1,
+                           last: int | None = None) -> DataFrame:
+    """The articles at positions ``first`` to ``last`` of the ranking.
+
+    Ordered as in the top 10: by rank rounded to nine decimals, then by id.
+    """
+    return positions(
+        pagerank_articles(spark, folder),
+        [F.round("pagerank", 9).desc(), F.col("id").asc()], first, last)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import (
-    Graph, complete_vertices, display_label, flag_endpoints, join_side,
+    Graph, complete_vertices, flag_endpoints, label_vertices as _label,
     property_graph, require_unique_ids, triplets)
 from graphloom.operators.messages import (
     aggregate_messages as _agg, pregel as _pregel)
@@ -183,9 +183,11 @@ def route_arc_weights(spark: SparkSession, folder: str,
         F.sum("weight").over(so_far).alias("running_cost"))
 
 
-def _labels(g: Graph) -> DataFrame:
-    return g.vertices.select(
-        "id", display_label(F.col("label"), F.col("id")).alias("display"))
+def label_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every arc as stored, with the display labels of both ends."""
+    nodes = weighted_graph_nodes(spark, folder)
+    labelled = _label(_label(arcs(spark, folder), nodes, "src"), nodes, "dst")
+    return labelled.select("src", "src_label", "dst", "dst_label", "weight")
 
 
 def path_report(spark: SparkSession, folder: str,
@@ -193,14 +195,13 @@ def path_report(spark: SparkSession, folder: str,
     """Each node's route rendered with labels, with source and target labels."""
     g = path_graph(spark, folder)
     paths = _paths(g, source)
-    # Every route starts at the source, so its id is a hot join key; a
-    # measured, small label table is broadcast and the steps never shuffle.
-    labels = join_side(_labels(g))
     # The source exists (checked above), so this is exactly one label.
-    source_label = labels.where(F.col("id") == F.lit(source)).first()["display"]
-    routed = render_route(paths, labels).join(labels, "id", "left")
+    source_label = _label(g.vertices.where(F.col("id") == F.lit(source)).select(
+        "id"), g.vertices).first()["id_label"]
+    routed = _label(render_route(paths, g.vertices.withColumnRenamed(
+        "label", "display")), g.vertices)
     return routed.select("id", F.lit(source_label).alias("source_label"),
-                         F.col("display").alias("target_label"), "route",
+                         F.col("id_label").alias("target_label"), "route",
                          "cost")
 
 
@@ -208,8 +209,8 @@ def cost_report(spark: SparkSession, folder: str,
                 source=DEFAULT_SOURCE) -> DataFrame:
     """Each node's display label and cheapest cost from ``source``."""
     g = path_graph(spark, folder)
-    return (_costs(g, source).join(_labels(g), "id")
-            .select("id", F.col("display").alias("label"), "cost"))
+    return _label(_costs(g, source), g.vertices, display="label").select(
+        "id", "label", "cost")
 
 
 def unreachable_nodes(spark: SparkSession, folder: str,
