@@ -1,16 +1,17 @@
 """Document quality by co-training two views of a document.
 
-The content view sees what the text is made of: how words begin and end, how
-varied they are and how often one follows itself.  The metadata view sees what
-describes the document: its source, language and length and the layout of its
-lines.  Each view trains a classifier on the labelled rows.  In every round,
-each classifier hands the pool documents it is surest about, with its answer as
-a pseudo-label, to the other one, which learns from evidence it would not
-have found itself.  At the end both are calibrated on labelled rows held back
-from training and combined into one score.
-
-The fit uses at most ``max_rows`` labelled rows and as many pool documents;
-scoring reads every whole text once.
+The content view sees the text: how words begin and end, how varied they are, how
+often one follows itself, and which kinds of characters it is made of.  The metadata
+view sees only what describes the document: its source, language and length.  Each
+view trains a classifier on the labelled rows.  In every round both score all
+unlabelled documents, and each learns from the ones that the other is sure about, with
+its answer as a pseudo-label: evidence it would not have found itself.  At the end both
+are calibrated on labelled rows held back from training and combined into one score.
+
+Every unlabelled document is scored in every round.  What a classifier is trained on is
+bounded: ``max_rows`` labelled rows, and as many of the documents that the other view
+is sure about, drawn evenly by a hash.  All choices go by hashes of the rows, so the
+result does not depend on how the tables are stored.
 """
 
 from __future__ import annotations
@@ -21,17 +22,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.llm.linear import LinearModel, fit_logistic, sigmoid
 from graphloom.llm.text_bytes import mix, span_hashes, utf8_slices, words
+from graphloom.session import materialize
 
 MAX_ROWS = 12_000
-ROUNDS = 5
+ROUNDS = 3
 SURE = 0.97
 _BUCKETS = 128          # hashed word beginnings, and as many word ends
 _CATEGORY_BUCKETS = 32  # hashed sources, and as many languages
+_CONTENT = 2 * _BUCKETS + 9
+_METADATA = 2 * _CATEGORY_BUCKETS + 2
 
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
 _DIGIT = np.array([48 <= b <= 57 for b in range(256)])
@@ -44,10 +48,19 @@ def _per_row(offsets: np.ndarray, flags: np.ndarray) -> np.ndarray:
 
 
 def _content(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Shares of hashed word beginnings and ends, variety and repetition."""
+    """Shares of word beginnings and ends and of characters; variety, repetition."""
     rows = len(offsets) - 1
     start, end, row = words(offsets, data)
-    out = np.zeros((rows, 2 * _BUCKETS + 3), np.float32)
+    out = np.zeros((rows, _CONTENT), np.float32)
+    size = np.maximum(np.diff(offsets), 1)
+    letters = _per_row(offsets, _LETTER[data])
+    upper = _per_row(offsets, _UPPER[data]) / np.maximum(letters, 1)
+    spaces = _per_row(offsets, (data == 32) | (data == 10))
+    marks = np.clip(1.0 - (letters + spaces) / size, 0, 1)
+    lines = _per_row(offsets, data == 10) + 1
+    out[:, 2 * _BUCKETS + 3:] = np.stack(
+        [upper, np.sqrt(upper), marks, np.sqrt(marks), np.log1p(size / lines),
+         _per_row(offsets, _DIGIT[data]) / size], axis=1)
     count = np.maximum(np.bincount(row, minlength=rows), 1)
     if len(start):
         head = span_hashes(data, start, np.minimum(start + 2, end))
@@ -64,32 +77,22 @@ def _content(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         distinct = np.bincount(row[keys], minlength=rows) / count
         again = np.zeros(len(word), bool)
         again[1:] = (word[1:] == word[:-1]) & (row[1:] == row[:-1])
-        out[:, -3] = distinct
-        out[:, -2] = np.bincount(row[again], minlength=rows) / count
-        out[:, -1] = np.sqrt(distinct * np.log1p(count))
-    return out
+        out[:, 2 * _BUCKETS] = distinct
+        out[:, 2 * _BUCKETS + 1] = np.bincount(row[again], minlength=rows) / count
+        out[:, 2 * _BUCKETS + 2] = np.sqrt(distinct * np.log1p(count))
+    # Half precision is what the stored features keep.
+    return out.astype(np.float16)
 
 
-def _metadata(offsets: np.ndarray, data: np.ndarray, source: list,
-              lang: list) -> np.ndarray:
-    """Hashed source and language, length, and the layout of the lines."""
-    rows = len(offsets) - 1
-    out = np.zeros((rows, 2 * _CATEGORY_BUCKETS + 8), np.float32)
+def _metadata(offsets: np.ndarray, source: list, lang: list) -> np.ndarray:
+    """Hashed source and language, and the length."""
+    out = np.zeros((len(source), _METADATA), np.float16)
     for i, values in enumerate((source, lang)):
         for row, value in enumerate(values):
             bucket = zlib.crc32((value or "").encode()) % _CATEGORY_BUCKETS
             out[row, i * _CATEGORY_BUCKETS + bucket] = 1.0
-    size = np.maximum(np.diff(offsets), 1)
-    lines = _per_row(offsets, data == 10) + 1
-    letters = _per_row(offsets, _LETTER[data])
-    upper = _per_row(offsets, _UPPER[data]) / np.maximum(letters, 1)
-    spaces = _per_row(offsets, data == 32)
-    marks = 1.0 - (letters + spaces + lines - 1) / size
-    out[:, -8:] = np.stack(
-        [np.log1p(size), np.log1p(lines), np.log1p(size / lines), upper,
-         np.sqrt(upper), np.clip(marks, 0, 1),
-         np.sqrt(np.clip(marks, 0, 1)),
-         _per_row(offsets, _DIGIT[data]) / size], axis=1)
+    length = np.log1p(np.diff(offsets))
+    out[:, -2:] = np.stack([length, length ** 2 / 10], axis=1)
     return out
 
 
@@ -100,7 +103,12 @@ def _views(batch: pa.RecordBatch) -> Iterator[
     for first, offsets, data in utf8_slices(batch.column(0)):
         stop = first + len(offsets) - 1
         yield (first, _content(offsets, data),
-               _metadata(offsets, data, source[first:stop], lang[first:stop]))
+               _metadata(offsets, source[first:stop], lang[first:stop]))
+
+
+def _logits(model: LinearModel, view: np.ndarray) -> np.ndarray:
+    """Summed row by row, so that no row's answer depends on its neighbours."""
+    return np.clip((view * model.weights).sum(axis=1) + model.bias, -12, 12)
 
 
 @dataclass(frozen=True)
@@ -109,98 +117,132 @@ class QualityModel:
     metadata: LinearModel
     combine: LinearModel
 
+    def evidence(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
+        return np.stack([_logits(self.content, content),
+                         _logits(self.metadata, metadata)], axis=1)
+
     def score(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
-        return sigmoid(self.combine.logits(np.stack(
-            [np.clip(self.content.logits(content), -12, 12),
-             np.clip(self.metadata.logits(metadata), -12, 12)], axis=1)))
+        return sigmoid(_logits(self.combine, self.evidence(content, metadata)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray,
-             pool: tuple[np.ndarray, np.ndarray],
-             rounds: int = ROUNDS, sure: float = SURE) -> QualityModel:
-    """Fit both views on labelled rows and on each other's pseudo-labels.
+def _described(docs: DataFrame) -> DataFrame:
+    return docs.select("text", F.col("source").cast("string"),
+                       F.col("lang").cast("string"),
+                       F.col("doc_id").cast("bigint"))
 
-    Every fifth labelled row is held back for calibration.  Per round a view
-    hands over up to a tenth of the pool: the documents it is surest about,
-    in the proportion of the labels.
-    """
-    held = np.arange(len(good)) % 5 == 0
-    train = [(v[~held], good[~held]) for v in views]
-    left = [np.ones(len(p), bool) for p in pool]
-    share = float(np.clip(good.mean(), 0.02, 0.98)) if len(good) else 0.5
-    models = [fit_logistic(*t) for t in train]
-    for _ in range(rounds):
-        for giver, taker in ((0, 1), (1, 0)):
-            p = sigmoid(models[giver].logits(pool[giver]))
-            budget = max(1, len(p) // 10)
-            given = []
-            for answer, part in ((1.0, share), (0.0, 1 - share)):
-                belief = p if answer else 1 - p
-                order = np.argsort(-belief, kind="stable")
-                order = order[(belief[order] >= sure) & left[taker][order]]
-                chosen = order[:max(1, int(budget * part))]
-                left[taker][chosen] = False
-                given.append((pool[taker][chosen],
-                              np.full(len(chosen), answer)))
-            train[taker] = tuple(np.concatenate([a, *b]) for a, b in
-                                 zip(train[taker], zip(*given)))
-        models = [fit_logistic(*t) for t in train]
-    evidence = np.stack([np.clip(m.logits(v[held]), -12, 12)
-                         for m, v in zip(models, views)], axis=1)
-    return QualityModel(models[0], models[1],
-                        fit_logistic(evidence, good[held]))
-
-
-def _sample(docs: DataFrame, chosen: DataFrame) -> tuple[
-        np.ndarray, np.ndarray, np.ndarray]:
-    """Both views and the labels of the documents in the bounded ``chosen``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, content, metadata in _views(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(3).slice(first, len(content)),
-                     pa.array([x.tobytes() for x in content], pa.binary()),
-                     pa.array([x.tobytes() for x in metadata], pa.binary())],
-                    names=["good", "content", "metadata"])
 
-    rows = docs.join(F.broadcast(chosen), "doc_id").select(
-        "text", "source", "lang", "good").mapInArrow(
-        run, "good int, content binary, metadata binary").collect()
-    widths = 2 * _BUCKETS + 3, 2 * _CATEGORY_BUCKETS + 8
-    content, metadata = (np.frombuffer(b"".join(r[i] for r in rows),
-                                       np.float32).reshape(-1, width)
-                         for i, width in zip((1, 2), widths))
-    return content, metadata, np.array([r[0] for r in rows], np.float64)
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, content, metadata in _views(batch):
+            yield pa.RecordBatch.from_arrays(
+                [*(c.slice(first, len(content)) for c in batch.columns[3:]),
+                 pa.array([x.tobytes() for x in content], pa.binary()),
+                 pa.array([x.tobytes() for x in metadata], pa.binary())],
+                names=["doc_id", "draw", "content", "metadata"])
 
 
-def _described(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint"), "text",
-                       F.col("source").cast("string"),
-                       F.col("lang").cast("string"))
+def _unpacked(column: pa.Array | list, width: int) -> np.ndarray:
+    rows = column if isinstance(column, list) else column.to_pylist()
+    return np.frombuffer(b"".join(rows), np.float16).reshape(
+        -1, width).astype(np.float64)
+
+
+_Sample = tuple[np.ndarray, np.ndarray, np.ndarray]     # content, metadata, good
+
+
+def _collected(rows: DataFrame) -> _Sample:
+    """A bounded sample with its labels, in an order of its own."""
+    found = sorted(map(tuple, rows.select(
+        "draw", "content", "metadata", "good").collect()))
+    return (_unpacked([r[1] for r in found], _CONTENT),
+            _unpacked([r[2] for r in found], _METADATA),
+            np.array([r[3] for r in found], np.float64))
+
+
+def _sure_documents(pool: DataFrame, model: QualityModel, sure: float,
+                    most: int) -> tuple[_Sample, _Sample]:
+    """What each view is sure about: at most ``most`` documents per answer.
+
+    All of ``pool`` is scored.  Of the sure documents those with the smallest ``draw``
+    are taken, which is an even sample; every task keeps no more than that either.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            evidence = model.evidence(_unpacked(batch.column(2), _CONTENT),
+                                      _unpacked(batch.column(3), _METADATA))
+            draw = batch.column(1).to_numpy()
+            for view in (0, 1):
+                for good in (0, 1):
+                    belief = sigmoid(evidence[:, view] * (1 if good else -1))
+                    found = np.flatnonzero(belief >= sure)
+                    found = found[np.argsort(draw[found], kind="stable")][:most]
+                    rows = batch.take(pa.array(found))
+                    yield pa.RecordBatch.from_arrays(
+                        [*rows.columns[1:], pa.array(np.full(len(found), good)),
+                         pa.array(np.full(len(found), view))],
+                        names=["draw", "content", "metadata", "good", "view"])
+
+    found = pool.mapInArrow(run, "draw bigint, content binary, metadata binary, "
+                                 "good bigint, view bigint")
+    place = F.row_number().over(
+        Window.partitionBy("view", "good").orderBy("draw", "content"))
+    found = materialize(found.withColumn("place", place).where(
+        F.col("place") <= most), "sure-documents")
+    return tuple(_collected(found.where(F.col("view") == view)) for view in (0, 1))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS,
-                rounds: int = ROUNDS) -> QualityModel:
+                rounds: int = ROUNDS, sure: float = SURE) -> QualityModel:
     """Co-train on ``labels(doc_id, quality)``, where 1 is good and 0 bad.
 
-    Labels with a NULL are ignored and repeated ids count once.  Labelled and
-    pool documents are chosen by a hash of their id, ``max_rows`` of each at
-    most.
+    Labels with a NULL are ignored and repeated ids count once.  A fifth of the
+    labelled rows, by a hash of the id, is held back for calibration.  Without labels
+    every document scores one half.
     """
-    by_hash = F.xxhash64("doc_id"), F.col("doc_id")
-    texts = _described(docs)
     labelled = (labels.select(F.col("doc_id").cast("bigint"),
                               F.col("quality").cast("int").alias("good"))
                 .where("doc_id IS NOT NULL AND good IN (0, 1)")
                 .groupBy("doc_id").agg(F.min("good").alias("good")))
-    content, metadata, good = _sample(
-        texts, labelled.orderBy(*by_hash).limit(max_rows))
-    pool = (texts.select("doc_id").where("doc_id IS NOT NULL").distinct()
-            .join(labelled, "doc_id", "left_anti")
-            .orderBy(*by_hash).limit(max_rows).withColumn("good", F.lit(0)))
-    pool_content, pool_metadata, _ = _sample(texts, pool)
-    return co_train((content, metadata), good, (pool_content, pool_metadata),
-                    rounds)
+    table = materialize(
+        _described(docs).withColumn("draw", F.xxhash64("doc_id", "text"))
+        .mapInArrow(_features, "doc_id bigint, draw bigint, content binary, "
+                               "metadata binary"), "document-features")
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    known = table.join(F.broadcast(chosen), "doc_id")
+    held = F.pmod(F.xxhash64("doc_id", F.lit("held back")), F.lit(5)) == 0
+    *train, good = _collected(known.where(~held))
+    *test, test_good = _collected(known.where(held))
+    pool = table.join(labelled.select("doc_id"), "doc_id", "left_anti")
+
+    def fitted(taught: tuple[_Sample, _Sample] | None) -> QualityModel:
+        models = []
+        for view in (0, 1):
+            x, y = train[view], good
+            if taught:      # by the other view
+                x = np.concatenate([x, taught[1 - view][view]])
+                y = np.concatenate([y, taught[1 - view][2]])
+            models.append(fit_logistic(x, y))
+        raw = QualityModel(*models, models[0])
+        return QualityModel(*models, fit_logistic(raw.evidence(*test), test_good))
+
+    model = fitted(None)
+    # Taught rows keep the proportion of the labels.
+    share = np.clip(good.mean(), 0.02, 0.98) if len(good) else 0.5
+    for _ in range(rounds if len(good) else 0):
+        taught = _sure_documents(pool, model, sure, max_rows)
+        model = fitted(tuple(_in_proportion(t, float(share), max_rows)
+                             for t in taught))
+    return model
+
+
+def _in_proportion(taught: _Sample, share: float, most: int) -> _Sample:
+    """At most ``most`` rows, of which ``share`` are good."""
+    good = taught[2] == 1
+    total = min(most, good.sum() / share, (~good).sum() / (1 - share))
+    kept = np.sort(np.concatenate([
+        np.flatnonzero(good)[:int(total * share)],
+        np.flatnonzero(~good)[:int(total * (1 - share))]]))
+    return tuple(part[kept] for part in taught)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -219,9 +261,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                                                .astype(np.float64))],
                     names=["doc_id", "quality"])
 
-    return _described(docs).select("text", "source", "lang", "doc_id"
-                                   ).mapInArrow(
-        run, "doc_id bigint, quality double")
+    return _described(docs).mapInArrow(run, "doc_id bigint, quality double")
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5

@@ -253,6 +253,27 @@ def test_classifiers_generalise_to_held_out_documents(labelled):
     assert kept.count() == scored.where("p >= 0.5").count()
 
 
+def test_quality_does_not_depend_on_the_layout_of_the_tables(labelled):
+    docs, labels = labelled
+    scores = []
+    for texts, known in ((docs, labels),
+                         (docs.repartition(13, "text"), labels.repartition(3))):
+        model = quality.fit_quality(texts, known)
+        scores.append(sorted(map(tuple, quality.score_quality(
+            texts, model).collect()), key=str))
+    assert scores[0] == scores[1]
+
+
+def test_every_unlabelled_document_can_teach(labelled):
+    docs, labels = labelled
+    few = quality.fit_quality(docs, labels, max_rows=50)
+    assert quality.score_quality(docs, few).where(
+        "quality IS NULL").count() == 0
+    none = quality.fit_quality(docs, labels.limit(0))
+    assert quality.score_quality(docs, none).where(
+        "quality != 0.5").count() == 0
+
+
 def test_classifiers_without_labels_or_documents(labelled):
     docs, labels = labelled
     none = labels.limit(0)
