@@ -9,24 +9,30 @@ which is the active-edge rule of vertex-centric graph systems.  A round:
 2. evaluate the message and combine messages per destination with the merge
    aggregate; Spark runs it partially on the map side, so a hub destination
    receives one partial row per map partition;
-3. look up the state of the vertices that got a message (co-partitioned by the
-   state keys, no exchange of the state) and keep the messages that improve it;
+3. keep the messages that improve the state (joined by the state keys, by which
+   all its tables are partitioned, so there is no exchange of the state);
 4. checkpoint those rows, and only those: they are the next frontier.
+
+The state is thus a base and the changes of some rounds.  Values only get better, so a
+message counts if it beats the base and every change; no table has to be rewritten to
+find that out.  Every few rounds the changes are folded into one table, or into a new
+base once they add up to half of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.operators.changes import ChangedState
 from graphloom.operators.layout import EdgeLayout, frontier_messages
-from graphloom.session import cut_lineage_observed
+from graphloom.session import cut_lineage, cut_lineage_observed
 
 ACTIVE = "_active"
+FOLD_AFTER = 6
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -60,9 +66,27 @@ def relax(layout: EdgeLayout, state: DataFrame, value: str,
         state.repartition(layout.partitions, *all_keys),
         active=F.sum(F.col(ACTIVE).cast("long")), rows=F.count(F.lit(1)))
     frontier = state.where(F.col(ACTIVE)).select(*all_keys, value)
-    kept = ChangedState(state.select(*all_keys, value), all_keys, seen["rows"])
-    active = int(seen["active"] or 0)
-    rounds = 0
+    base, changes = state.select(*all_keys, value), []
+    active, size = int(seen["active"] or 0), seen["rows"]
+    rounds = written = changed = 0
+
+    def meets(table: DataFrame) -> tuple[DataFrame, Column]:
+        old = table.select(*[F.col(k).alias(f"_old_{k}") for k in all_keys],
+                           F.col(value).alias("_old"))
+        return old, reduce(Column.__and__, [
+            F.col(k) == F.col(f"_old_{k}") for k in all_keys])
+
+    def folded() -> DataFrame:
+        rows = reduce(DataFrame.unionByName, changes)
+        return rows.groupBy(*all_keys).agg(merge(F.col(value)).alias(value))
+
+    def resolved() -> DataFrame:
+        if not changes:
+            return base
+        return base.join(folded().withColumnRenamed(value, "_new"), all_keys,
+                         "left").select(*all_keys, F.coalesce("_new", value)
+                                        .alias(value))
+
     while active:
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(
@@ -75,13 +99,28 @@ def relax(layout: EdgeLayout, state: DataFrame, value: str,
                                  F.col("dst").alias("id"))
                     .agg(merge(F.col("_msg")).alias("_msg"))
                     .where(F.col("_msg").isNotNull()))
-        improved = (kept.look_up(combined)
-                    .where(better(F.col("_msg"), F.col(value)))
-                    .select(*all_keys, F.col("_msg").alias(value)))
-        frontier, seen = kept.put(improved)
-        active = seen["rows"]
-        rounds += 1 if active else 0
-    return RelaxResult(kept.look_up(), rounds, True, kept.written)
+        is_better = better(F.col("_msg"), F.col("_old"))
+        old, same = meets(base)
+        improved = combined.join(old, same & is_better, "left_semi")
+        for change in changes:
+            old, same = meets(change)
+            improved = improved.join(old, same & ~is_better, "left_anti")
+        frontier, seen = cut_lineage_observed(
+            improved.select(*all_keys, F.col("_msg").alias(value)),
+            active=F.count(F.lit(1)))
+        active = seen["active"]
+        if not active:
+            break
+        rounds, written, changed = rounds + 1, written + active, changed + active
+        changes.append(frontier)
+        if len(changes) >= FOLD_AFTER:
+            if 2 * changed >= size:
+                base, changes = cut_lineage(resolved()), []
+                written, changed = written + size, 0
+            else:
+                changes = [cut_lineage(folded())]
+                written += changed
+    return RelaxResult(resolved(), rounds, True, written)
 
 
 def null_or(cmp: Callable[[Column, Column], Column]
