@@ -36,16 +36,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str
     id but different texts are judged as different documents.
     """
     # Ids can be missing or repeated, so a hash of id and text names a document.
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    key = "_key"
+    while key in map(str.lower, docs.columns):      # further columns are kept
+        key += "_"
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
     groups = simhash.near_duplicates(
-        keyed.select(F.col("_key").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_key"), "component_id")
-    ids = keyed.groupBy("_key").agg(F.min("doc_id").alias("doc_id"))
-    first = groups.join(ids, "_key").groupBy("component_id").agg(F.min(F.struct(
-        F.col("doc_id").isNull(), "doc_id", "_key")).alias("least")).select(
-        F.col("least._key").alias("_key"))
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(
-        ["_key"]).select(*docs.columns)
+        keyed.select(F.col(key).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(key), "component_id")
+    ids = keyed.groupBy(key).agg(F.min("doc_id").alias("doc_id"))
+    first = groups.join(ids, key).groupBy("component_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull(), "doc_id", key)).alias("least")).select(
+        F.col(f"least.{key}").alias(key))
+    return keyed.join(first, key, "left_semi").dropDuplicates(
+        [key]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str
