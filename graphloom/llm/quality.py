@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.llm.linear import LinearModel, fit_logistic, sigmoid
@@ -159,36 +159,52 @@ def _collected(rows: DataFrame) -> _Sample:
             np.array([r[3] for r in found], np.float64))
 
 
-def _sure_documents(pool: DataFrame, model: QualityModel, sure: float,
-                    most: int) -> tuple[_Sample, _Sample]:
-    """What each view is sure about: at most ``most`` documents per answer.
+def _sure_documents(table: DataFrame, labelled: DataFrame, model: QualityModel,
+                    sure: float, quota: tuple[float, float]
+                    ) -> tuple[_Sample, _Sample]:
+    """What each view is sure about: about ``quota`` bad and good documents.
 
-    All of ``pool`` is scored.  Of the sure documents those with the smallest ``draw``
-    are taken, which is an even sample; every task keeps no more than that either.
+    All documents are scored twice.  The first pass counts the sure ones; the second
+    returns an even share of them by their ``draw``, so that nothing is shuffled.
+    Documents with a label of their own are left out.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answers(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
+        evidence = model.evidence(_unpacked(batch.column(2), _CONTENT),
+                                  _unpacked(batch.column(3), _METADATA))
+        for view in (0, 1):
+            for good in (0, 1):
+                yield view, good, sigmoid(
+                    evidence[:, view] * (1 if good else -1)) >= sure
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            evidence = model.evidence(_unpacked(batch.column(2), _CONTENT),
-                                      _unpacked(batch.column(3), _METADATA))
-            draw = batch.column(1).to_numpy()
-            for view in (0, 1):
-                for good in (0, 1):
-                    belief = sigmoid(evidence[:, view] * (1 if good else -1))
-                    found = np.flatnonzero(belief >= sure)
-                    found = found[np.argsort(draw[found], kind="stable")][:most]
-                    rows = batch.take(pa.array(found))
-                    yield pa.RecordBatch.from_arrays(
-                        [*rows.columns[1:], pa.array(np.full(len(found), good)),
-                         pa.array(np.full(len(found), view))],
-                        names=["draw", "content", "metadata", "good", "view"])
-
-    found = pool.mapInArrow(run, "draw bigint, content binary, metadata binary, "
-                                 "good bigint, view bigint")
-    place = F.row_number().over(
-        Window.partitionBy("view", "good").orderBy("draw", "content"))
-    found = materialize(found.withColumn("place", place).where(
-        F.col("place") <= most), "sure-documents")
-    return tuple(_collected(found.where(F.col("view") == view)) for view in (0, 1))
+            view, good, found = zip(*answers(batch))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(view), pa.array(good), pa.array([x.sum() for x in found])],
+                names=["view", "good", "n"])
+
+    totals = {(r["view"], r["good"]): r["n"] for r in table.mapInArrow(
+        count, "view bigint, good bigint, n bigint").groupBy("view", "good").agg(
+        F.sum("n").alias("n")).collect()}
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            # The draws are spread evenly over all 64-bit numbers.
+            place = batch.column(1).to_numpy() / 2.0**64 + 0.5
+            for view, good, found in answers(batch):
+                share = quota[good] / max(totals[view, good], 1)
+                rows = batch.take(pa.array(np.flatnonzero(found & (place < share))))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(np.full(len(rows), good)),
+                     pa.array(np.full(len(rows), view))],
+                    names=["doc_id", "draw", "content", "metadata", "good", "view"])
+
+    drawn = materialize(table.mapInArrow(
+        draw, "doc_id bigint, draw bigint, content binary, metadata binary, "
+              "good bigint, view bigint"), "sure-documents")
+    taught = drawn.join(F.broadcast(drawn.select("doc_id").join(
+        labelled, "doc_id", "left_semi").distinct()), "doc_id", "left_anti")
+    return tuple(_collected(taught.where(F.col("view") == view)) for view in (0, 1))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS,
@@ -212,7 +228,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS,
     held = F.pmod(F.xxhash64("doc_id", F.lit("held back")), F.lit(5)) == 0
     *train, good = _collected(known.where(~held))
     *test, test_good = _collected(known.where(held))
-    pool = table.join(labelled.select("doc_id"), "doc_id", "left_anti")
 
     def fitted(taught: tuple[_Sample, _Sample] | None) -> QualityModel:
         models = []
@@ -229,7 +244,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS,
     # Taught rows keep the proportion of the labels.
     share = np.clip(good.mean(), 0.02, 0.98) if len(good) else 0.5
     for _ in range(rounds if len(good) else 0):
-        taught = _sure_documents(pool, model, sure, max_rows)
+        taught = _sure_documents(table, labelled.select("doc_id"), model, sure,
+                                 (max_rows * (1 - share), max_rows * share))
         model = fitted(tuple(_in_proportion(t, float(share), max_rows)
                              for t in taught))
     return model
