@@ -9,10 +9,14 @@ stored payload against its digest.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_REVISIT_BYTES = 100
+_SAME_PAYLOAD = ("http://netpreserve.org/warc/1.1/revisit/"
+                 "identical-payload-digest")
 _RECORDS = "page_id bigint, header string, payload_digest string"
 _PAYLOADS = "payload_digest string, payload binary"
 
@@ -30,14 +34,18 @@ def _record_id(page_id: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, folder: str,
-                  least_revisit: int = LEAST_REVISIT_BYTES) -> None:
+                  least_revisit: int = LEAST_REVISIT_BYTES,
+                  date: datetime | None = None) -> None:
     """Archive ``pages(page_id, url, html)``, one WARC record per row.
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one
     with the smallest id is a ``response`` and the others are ``revisit``
     records that refer to it; smaller payloads are always responses.  A NULL
-    html is an empty payload; a NULL url leaves its header line out.
+    html is an empty payload; a NULL url leaves its header line out.  Rows that
+    repeat a ``page_id`` give a record each, of the same type.  ``date`` is when
+    the pages were captured, by default now.
     """
+    date = (date or datetime.now(timezone.utc)).astimezone(timezone.utc)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     keyed = pages.select(F.col("page_id").cast("bigint"), "url",
                          payload.alias("payload")).withColumn(
@@ -53,7 +61,9 @@ def write_archive(pages: DataFrame, folder: str,
         F.lit("WARC/1.1\r\n"),
         _line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _line("WARC-Record-ID", _record_id(F.col("page_id"))),
+        _line("WARC-Date", F.lit(date.strftime("%Y-%m-%dT%H:%M:%SZ"))),
         _line("WARC-Target-URI", F.col("url")),
+        _line("WARC-Profile", F.when(revisit, _SAME_PAYLOAD)),
         _line("WARC-Refers-To", F.when(revisit, _record_id(F.col("first_id")))),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"),
                                               "payload_digest")),

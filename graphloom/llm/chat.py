@@ -43,8 +43,12 @@ def unescape(text: Column) -> Column:
 
 
 def byte_tokens(text: Column) -> Column:
-    """Token estimate: one per four UTF-8 bytes, and four for the markers."""
-    return F.ceil(F.octet_length(text) / 4) + 4
+    """The most tokens a byte-level vocabulary can make of a text: one per byte.
+
+    Real counts are a half to a quarter of that.  Where windows should be fuller, pass
+    ``chat_windows`` a function that counts more closely.
+    """
+    return F.octet_length(text)
 
 
 def chat_windows(conversations: DataFrame, budget: int = BUDGET,
@@ -61,24 +65,26 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET,
     Turns are ordered by ``turn``, then role and text; NULL turns come first,
     NULL roles and texts are empty.  A turn is never cut: one that exceeds the
     budget alone has a window to itself, with its context.  ``count_tokens``
-    turns a text column into its number of tokens.
+    turns a column of formatted turns, markers included, into their numbers of
+    tokens.
     """
     rows = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("tokens", count_tokens(F.col("text"))
-                           .cast("bigint"))
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\n"))
+    rows = rows.withColumn("head", F.concat(F.lit(_OPEN), role, F.lit("\n"))
+                           ).withColumn("body", escape(F.col("text")))
+    rows = rows.withColumn("tokens", count_tokens(F.concat(
+        "head", "body", F.lit(_CLOSE))).cast("bigint"))
     turns = rows.select(
         "conv_id", F.struct(
             F.row_number().over(order).alias("at"),
             F.sum("tokens").over(so_far).alias("end"), "tokens",
             (F.col("role") == "assistant").alias("learn"),
             (F.col("role") == "system").alias("system"),
-            F.concat(F.lit(_OPEN), role, F.lit("\n")).alias("head"),
-            escape(F.col("text")).alias("body")).alias("t"))
+            "head", "body").alias("t"))
     talks = turns.groupBy("conv_id").agg(
         F.array_sort(F.collect_list("t")).alias("turns"))
     first = F.col("turns")[0]

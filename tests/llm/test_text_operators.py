@@ -105,6 +105,13 @@ def test_chat_windows_round_trip_within_the_budget(spark):
         assert w["formatted"].startswith("<|turn|>system\nBe brief.")
         assert w["formatted"].count("<|turn|>") == w["n_turns"]
         assert w["context_turns"] <= 3
+    # A vocabulary makes one token per byte at most.
+    from tokenizers import Tokenizer
+    vocabulary_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode = Tokenizer.from_file(vocabulary_file).encode
+    for w in windows.collect():
+        if w["n_turns"] - w["context_turns"] >= 2:
+            assert len(encode(w["formatted"], add_special_tokens=False).ids) <= 200
     assert chat.chat_windows(talks.limit(0)).count() == 0
 
 
@@ -129,6 +136,8 @@ def test_archive_stores_payloads_once_and_restores_records(spark):
         assert head.startswith(b"WARC/1.1\r\nWARC-Type: ")
         assert rest == body + b"\r\n\r\n"
         assert f"\r\nContent-Length: {len(body)}".encode() in head
+        assert b"\r\nWARC-Date: 2" in head
+        assert (b"\r\nWARC-Profile: " in head) == (page in (5, 9))
     assert b"\r\nX: y" not in records[2]
 
 
