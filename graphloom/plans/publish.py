@@ -36,18 +36,18 @@ def _write_version(data: DataFrame, base: str) -> tuple[str, int]:
     """Write ``data`` under a name made from its rows; return path and rows.
 
     Equal rows get an equal name, so a dataset that is already there is left
-    alone, and another one never replaces it.
+    alone, and another one never replaces it.  What a run that was cut short left
+    under the name is passed over; the rows then go to the next free one.
     """
     spark = data.sparkSession
     digest = F.sum(F.xxhash64(*data.columns).cast("decimal(38,0)"))
     rows, total = data.agg(F.count(F.lit(1)), digest).first()
-    path = f"{base}/rows-{rows}-{int(total or 0) % 2**64:016x}"
-    data.write.mode("ignore").parquet(path)
-    stored = spark.read.schema(data.schema).parquet(path).count()
-    if stored != rows:
-        raise RuntimeError(f"{path} holds {stored} rows instead of {rows}; an "
-                           "earlier run was cut short there")
-    return path, rows
+    name = f"{base}/rows-{rows}-{int(total or 0) % 2**64:016x}"
+    for path in (name, *(f"{name}-{again}" for again in range(2, 100))):
+        data.write.mode("ignore").parquet(path)
+        if spark.read.schema(data.schema).parquet(path).count() == rows:
+            return path, rows
+    raise RuntimeError(f"{name} and all names after it hold incomplete rows")
 
 
 def publish_graphs(spark: SparkSession, folder: str, output: str,

@@ -15,6 +15,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -110,6 +111,33 @@ def session_setting(spark: SparkSession, key: str, value: str
                     spark.conf.set(key, before)
 
 
+# Tables that operators stored for themselves in the innermost block.
+_own_tables: ContextVar[list[str] | None] = ContextVar("own_tables", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, what operators stored for themselves in it.
+
+    Results are lazy and may read those tables, so use or write them inside::
+
+        with temporary_tables(spark):
+            shortest_paths(spark, folder).write.parquet(target)
+
+    Outputs that a job was asked to write stay, and so does all that was there before.
+    """
+    token = _own_tables.set([])
+    try:
+        yield
+    finally:
+        made = _own_tables.get()
+        _own_tables.reset(token)
+        context = spark.sparkContext
+        for name in made:
+            path = context._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
@@ -119,6 +147,9 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
+    made = _own_tables.get()
+    if made is not None:
+        made.append(path)
     with session_setting(
             spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
             "true"):

@@ -50,3 +50,17 @@ def test_materialized_table_keeps_rows_and_schema_when_empty(spark):
     empty = materialize(df.where("id > 9"), "none")
     assert empty.count() == 0
     assert empty.columns == ["id", "t"]
+
+
+def test_a_finished_block_leaves_no_tables_of_its_own(spark):
+    import os
+    from graphloom.session import ensure_checkpoint_dir, materialize
+    from graphloom.session import temporary_tables
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    kept = materialize(spark.range(3), "outside")
+    before = set(os.listdir(folder))
+    with temporary_tables(spark):
+        assert materialize(spark.range(5), "inside").count() == 5
+        assert set(os.listdir(folder)) - before
+    assert set(os.listdir(folder)) == before
+    assert kept.count() == 3

@@ -107,6 +107,14 @@ def test_publishing_checks_first_and_doubles_nothing(spark, small):
         publish.publish_graphs(spark, small, target)
     assert os.listdir(target) == []
     first = publish.publish_graphs(spark, small, target, "drop").collect()
+    # What an interrupted run left behind doesn't stop the next one.
+    cut_short = tempfile.mkdtemp(prefix="published-")
+    for row in first[:2]:
+        os.makedirs(row["location"].replace(target, cut_short))
+    recovered = publish.publish_graphs(spark, small, cut_short, "drop").collect()
+    assert [r["rows"] for r in recovered] == [r["rows"] for r in first]
+    assert recovered == publish.publish_graphs(spark, small, cut_short,
+                                               "drop").collect()
     again = publish.graph_publish_job(spark, small, target).collect()
     assert first == again and len(first) == 10
     rows = {(r["graph"], r["dataset"]): r["rows"] for r in first}
