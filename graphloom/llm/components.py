@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.session import materialize
+from graphloom.session import materialize, measured_broadcasts
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -51,18 +51,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     self-links is not returned); links with a NULL end are ignored.  An empty
     table gives no rows.
     """
-    links = materialize(
-        links.where("a IS NOT NULL AND b IS NOT NULL AND a != b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct(),
-        "links")
-    seen = _signature(links)
-    while seen[0]:
-        links = materialize(_star(_star(links, True), False), "links")
-        now = _signature(links)
-        if now == seen:
-            break
-        seen = now
+    with measured_broadcasts(links.sparkSession):
+        links = materialize(
+            links.where("a IS NOT NULL AND b IS NOT NULL AND a != b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .distinct(),
+            "links")
+        seen = _signature(links)
+        while seen[0]:
+            links = materialize(_star(_star(links, True), False), "links")
+            now = _signature(links)
+            if now == seen:
+                break
+            seen = now
     members = links.select(F.col("b").alias("node"),
                            F.col("a").alias("component"))
     centres = links.select(F.col("a").alias("node"),

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from graphloom.llm.components import connected_components
 from graphloom.llm.text_bytes import utf8_slices
-from graphloom.session import materialize
+from graphloom.session import materialize, measured_broadcasts
 
 HASH_SEED = 42
 SEGMENTS = 16
@@ -138,7 +138,8 @@ def near_pairs(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     # Equal vectors meet in all their cells; their own cell is enough.
     once = ((F.col("l.counts") != F.col("r.counts"))
             | (F.col("l.cell") == F.col("l.counts")))
-    return (left.join(right, F.col("l.cell") == F.col("r.cell"))
+    # Never broadcast: Spark's estimate leaves out that each row enters many cells.
+    return (left.join(right.hint("merge"), F.col("l.cell") == F.col("r.cell"))
             .where((F.col("l.fingerprint") < F.col("r.fingerprint"))
                    & once & (distance <= max_bits))
             .select(F.col("l.fingerprint").alias("a"),
@@ -155,8 +156,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3,
     returned as often as they occur; rows without one are left out.  Other
     columns of ``docs`` play no part, whatever their names.
     """
-    prints = materialize(fingerprints(docs.where("doc_id IS NOT NULL"),
-                                      shingle_words), "fingerprints")
+    with measured_broadcasts(docs.sparkSession):
+        prints = materialize(fingerprints(docs.where("doc_id IS NOT NULL"),
+                                          shingle_words), "fingerprints")
+        labels = materialize(_classes(prints, max_bits), "fingerprint-labels")
+    # A hint, as the join runs later: many copies of one text are split between
+    # tasks, and the labels, one per fingerprint, never pass the Spark driver.
+    return prints.join(labels.hint("merge"), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id", "links")
+
+
+def _classes(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(fingerprint, component_id, links)`` of every distinct fingerprint."""
     classes = materialize(prints.groupBy("fingerprint").agg(
         F.min("doc_id").alias("least")), "fingerprint-classes")
     pairs = materialize(near_pairs(classes.select("fingerprint"), max_bits),
@@ -175,12 +186,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3,
     found = (classes.join(components.withColumnRenamed("node", "least"),
                           "least").join(degree, "least")
              .select("fingerprint", "component", "links"))
-    labels = (classes.join(found, "fingerprint", "left")
-              .select("fingerprint",
-                      F.coalesce("component", "least").alias("component_id"),
-                      F.coalesce("links", F.lit(0)).alias("links")))
-    return prints.join(labels, "fingerprint").select(
-        "doc_id", "fingerprint", "component_id", "links")
+    return (classes.join(found, "fingerprint", "left")
+            .select("fingerprint",
+                    F.coalesce("component", "least").alias("component_id"),
+                    F.coalesce("links", F.lit(0)).alias("links")))
 
 
 def fingerprint_hex(fingerprint: Column) -> Column:

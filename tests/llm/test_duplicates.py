@@ -13,6 +13,7 @@ import xxhash
 
 from graphloom.llm import decontaminate, repeated_text, simhash
 from graphloom.llm.components import connected_components
+from graphloom.session import session_setting
 
 DOCS = "doc_id bigint, text string, hash string, fingerprint int, runs string"
 
@@ -93,6 +94,15 @@ def test_grid_finds_every_near_pair(spark):
     assert found == expected and len(found) > 60
 
 
+def test_grid_is_not_broadcast_whatever_its_table_seems_to_weigh(spark, tmp_path):
+    path = str(tmp_path / "fingerprints")
+    spark.range(1000).withColumnRenamed("id", "fingerprint").write.parquet(path)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10MB"):
+        pairs = simhash.near_pairs(spark.read.parquet(path))
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_long_chains_and_odd_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (5, 5),
                                                (None, 3), (70, 70)]
