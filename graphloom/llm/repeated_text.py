@@ -18,8 +18,10 @@ travel as a single row.  That happens in two passes:
    of the index with the smallest document id as its sample, and marks each
    window whose sample is smaller than its own document.
 
-Both passes shuffle rows of fixed or short length, never whole documents; the
-documents are read once more at the end to cut the removed bytes out.
+The first pass packs the runs of a block into one row per shard, which takes about
+half the disk of a row per run.  The second joins the borders to the documents in a
+few portions, so that only a part of the texts is on disk for the shuffle at once.
+The documents are read once more at the end to cut the removed bytes out.
 
 Two things keep popular content from piling up in one shard.  Copies are first
 settled where they are read: of equal runs in one block of input only the one
@@ -33,6 +35,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +54,9 @@ _FACTORS = [np.uint64(x) for x in (
 _RUNS = ("anchor bigint, content bigint, doc_id bigint, start int, windows int, "
          "repeated boolean")
 BLOCK_RUNS = 1 << 20    # runs that are compared before they are shuffled
+# Runs as they are shuffled: anchor, content, step from the last doc_id, start, windows.
+_PACKED = [np.dtype(t) for t in ("u4", "u8", "i8", "i4", "i4")]
+PORTIONS = 4            # shares of the documents whose borders are cut out in turn
 _SAMPLE = 1 / 32        # share of the documents searched for crowded anchors
 _NO_ANCHORS = np.zeros(0, np.uint64)
 
@@ -177,6 +183,53 @@ def _read_runs(width: int, crowded: np.ndarray = _NO_ANCHORS,
     return run
 
 
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """The columns' bytes by weight, so that equal high bytes compress well."""
+    return b"".join(
+        np.ascontiguousarray(column.astype(dtype).view(np.uint8)
+                             .reshape(-1, dtype.itemsize).T)
+        for column, dtype in zip(columns, _PACKED))
+
+
+def _unpack(data: np.ndarray) -> list[np.ndarray]:
+    count = len(data) // sum(dtype.itemsize for dtype in _PACKED)
+    columns, at = [], 0
+    for dtype in _PACKED:
+        stop = at + count * dtype.itemsize
+        columns.append(np.ascontiguousarray(
+            data[at:stop].reshape(dtype.itemsize, count).T).view(dtype).ravel())
+        at = stop
+    columns[2] = np.cumsum(columns[2])
+    return columns
+
+
+def _deal_runs(read, shards: int):
+    """Pack the runs that ``read`` yields into one row per block and shard.
+
+    Within its shard an anchor is told by 32 bits.  Two anchors that share them
+    only have more borders looked at in the second pass.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in read(batches):
+            anchor, content, doc, start, windows = (
+                batch.column(i).to_numpy() for i in range(5))
+            repeated = batch.column(5).to_numpy(zero_copy_only=False)
+            spread = mix(anchor.view(np.uint64))
+            shard = (spread >> np.uint64(32)).astype(np.int64) % shards
+            key = np.where(repeated, 0, spread & np.uint64(0xFFFFFFFF))
+            group = 2 * shard + repeated
+            order = np.lexsort((start, doc, group))
+            parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([shard[p[0]] for p in parts], pa.int32()),
+                 pa.array([bool(repeated[p[0]]) for p in parts]),
+                 pa.array([_pack([key[p], content[p].view(np.uint64),
+                                  np.diff(doc[p], prepend=0), start[p], windows[p]])
+                           for p in parts], pa.binary())],
+                names=["shard", "repeated", "runs"])
+    return run
+
+
 def _crowded_anchors(texts: DataFrame, width: int, shards: int) -> np.ndarray:
     """Anchors whose different runs would fill a good part of a shard.
 
@@ -212,21 +265,24 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]
     document may have some of the windows; otherwise one stands for all.  Rows
     that were settled before the shuffle pass through.
     """
-    tables = []
+    parts = []
     for batch in batches:
-        done = batch.filter(batch.column(5))
-        if done.num_rows:
+        done = []
+        for repeated, runs in zip(batch.column(1), batch.column(2)):
+            (done if repeated.as_py() else parts).append(
+                _unpack(np.frombuffer(runs.as_buffer(), np.uint8)))
+        if done:
+            _, _, *place = (np.concatenate(column) for column in zip(*done))
+            count = len(place[0])
             yield pa.RecordBatch.from_arrays(
-                [*done.columns[2:5], pa.array(np.zeros(done.num_rows, np.int64)),
-                 pa.array(np.zeros(done.num_rows, bool))],
+                [*map(pa.array, place), pa.array(np.zeros(count, np.int64)),
+                 pa.array(np.zeros(count, bool))],
                 names=["doc_id", "start", "windows", "anchor", "open"])
-        if done.num_rows < batch.num_rows:
-            tables.append(batch.filter(pc.invert(batch.column(5))))
-    if not tables:
+    if not parts:
         return
-    table = pa.Table.from_batches(tables)
     anchor, content, doc, start, windows = (
-        table.column(i).to_numpy() for i in range(5))
+        np.concatenate(column) for column in zip(*parts))
+    parts.clear()
     order = np.lexsort((start, doc, content, anchor))
     a, c = anchor[order], content[order]
     new_anchor = np.append(True, a[1:] != a[:-1])
@@ -247,7 +303,7 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]
     if len(keep):
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc[keep]), pa.array(start[keep]),
-             pa.array(windows[keep]), pa.array(anchor[keep]),
+             pa.array(windows[keep]), pa.array(anchor[keep].astype(np.int64)),
              pa.array(is_open[repeated | is_open])],
             names=["doc_id", "start", "windows", "anchor", "open"])
 
@@ -324,20 +380,18 @@ def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
     shards = shuffle_partitions(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(
         f"doc_id IS NOT NULL AND octet_length(text) >= {width}")
+    read = _read_runs(width, _crowded_anchors(texts, width, shards))
     settled = materialize(
-        texts.mapInArrow(_read_runs(width, _crowded_anchors(
-            texts, width, shards)), _RUNS)
-        .repartition(shards, "anchor")
+        texts.mapInArrow(_deal_runs(read, shards),
+                         "shard int, repeated boolean, runs binary")
+        .repartitionById(shards, "shard")
         .mapInArrow(_settle_runs, "doc_id bigint, start int, windows int, "
                                   "anchor bigint, open boolean"),
         "repeated-runs")
-    borders = settled.where("open").groupBy("doc_id").agg(F.collect_list(
-        F.struct("start", "windows", "anchor")).alias("runs"))
+    pieces = [materialize(_borders(texts, settled, width, portion), "border-texts")
+              for portion in range(PORTIONS)]
     open_windows = (
-        texts.join(borders, "doc_id").select("doc_id", "text", "runs")
-        .mapInArrow(_border_texts(width), "anchor bigint, doc_id bigint, "
-                                          "start int, piece binary")
-        .repartition(shards, "anchor")
+        reduce(DataFrame.unionByName, pieces).repartition(shards, "anchor")
         .mapInArrow(_settle_windows(width),
                     "doc_id bigint, start int, windows int"))
     return settled.where("NOT open").select(
@@ -345,6 +399,18 @@ def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
         materialize(open_windows, "repeated-borders"))
 
 
+def _borders(texts: DataFrame, settled: DataFrame, width: int, portion: int
+             ) -> DataFrame:
+    """The text of every open run, for one portion of the documents."""
+    mine = F.pmod(F.xxhash64("doc_id"), F.lit(PORTIONS)) == portion
+    runs = settled.where("open").where(mine).groupBy("doc_id").agg(F.collect_list(
+        F.struct("start", "windows", "anchor")).alias("runs"))
+    return texts.where(mine).join(runs, "doc_id").select(
+        "doc_id", "text", "runs").mapInArrow(
+        _border_texts(width),
+        "anchor bigint, doc_id bigint, start int, piece binary")
+
+
 def _spans(runs: pa.Scalar, width: int) -> list[tuple[int, int]]:
     """Maximal removed byte spans of one document."""
     if not runs.is_valid:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -181,6 +182,23 @@ def test_copies_leave_one_row_per_block_for_the_shuffle(spark):
     assert runs.where("repeated").count() == 299
 
 
+def test_runs_are_shuffled_in_few_rows_and_come_out_unchanged(spark):
+    rng = random.Random(17)
+    source = docs(spark, [(i * 7 - 50, prose(rng)) for i in range(200)]).select(
+        "doc_id", "text").coalesce(1)
+    read = repeated_text._read_runs(50)
+    runs = source.mapInArrow(read, repeated_text._RUNS)
+    packed = source.mapInArrow(
+        repeated_text._deal_runs(read, 8),
+        "shard int, repeated boolean, runs binary").collect()
+    assert len(packed) <= 16
+    places = [place for row in packed for place in zip(*(
+        column.tolist() for column in repeated_text._unpack(
+            np.frombuffer(row["runs"], np.uint8))[2:]))]
+    assert sorted(places) == sorted(
+        tuple(r) for r in runs.select("doc_id", "start", "windows").collect())
+
+
 def test_cut_documents_keep_columns_and_whole_characters(spark):
     passage = "é" * 10 + "a passage that two documents have in common, " * 2
     source = docs(spark, [(1, "first " + passage), (2, passage),
