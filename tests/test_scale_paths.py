@@ -101,3 +101,25 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark):
     below_exchange = plan.split("Exchange hashpartitioning")[1]
     assert "WindowGroupLimit" in below_exchange
     assert top.count() == 60
+
+
+def test_several_damping_values_share_one_number_per_message(spark, monkeypatch):
+    from graphloom.operators import pagerank as P
+    g = Graph(spark.range(5), spark.createDataFrame(
+        [(0, 1), (1, 2), (2, 0), (2, 1), (3, 1), (3, 1), (1, 1)],
+        "src bigint, dst bigint"))
+    sent, messages = [], P.edge_messages
+
+    def counted(layout, state, payload):
+        sent.append(len(payload))
+        return messages(layout, state, payload)
+
+    monkeypatch.setattr(P, "edge_messages", counted)
+    together = P.pagerank_multi(g, [0.05, 0.15, 0.3], 6, normalize=False).collect()
+    assert sent == [1] * 6
+    for slot, reset in enumerate([0.05, 0.15, 0.3]):
+        alone = {r["id"]: r["pagerank"] for r in pagerank(
+            g, 6, reset, normalize=False).collect()}
+        found = {r["id"]: r["pagerank"] for r in together if r["slot"] == slot}
+        assert found == pytest.approx(alone, rel=1e-12)
+        assert found[4] == reset        # nobody links to it
