@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators.graph import (
     Graph, complete_vertices, dangling_edges, flag_endpoints, known_edges,
-    property_graph)
+    property_graph, split_by_endpoints)
 from graphloom.operators.pagerank import (
     DEFAULT_RESET, SWEEP_DAMPINGS, pagerank, round_deltas, top_ranked)
 from graphloom.operators.pagerank import pagerank_to_tolerance as _to_tol
@@ -408,10 +408,9 @@ def link_ingest_job(spark: SparkSession, folder: str,
     vertices = article_vertices(spark, folder)
     valid = classified.where(F.col("status") == "ok").select(
         "line_id", "src", "dst")
-    append_new(spark, dangling_edges(vertices, valid),
-               f"{target}/quarantine/dangling_links", "line_id")
-    return append_new(spark, known_edges(vertices, valid),
-                      f"{target}/links", "line_id")
+    known, dangling = split_by_endpoints(vertices, valid)
+    append_new(spark, dangling, f"{target}/quarantine/dangling_links", "line_id")
+    return append_new(spark, known, f"{target}/links", "line_id")
 
 
 def approx_distinct_linkers(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,6 +101,23 @@ def test_edges_of_a_hub_are_settled_before_loops_use_them(spark, monkeypatch):
     assert flagged.where("src_known AND dst_known").count() == known.count()
 
 
+def test_few_missing_ends_spare_the_edges_their_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(G, "BROADCAST_LIMIT_BYTES", 1000)
+    vertices = spark.range(1000)
+    edges = spark.createDataFrame(
+        [(i, (i * 7) % 1003) for i in range(1000)] + [(None, 1), (1, None)],
+        "src bigint, dst bigint")
+    missing = [(i, (i * 7) % 1003) for i in range(1000) if (i * 7) % 1003 >= 1000]
+    known, dangling = G.split_by_endpoints(vertices, edges)
+    assert "Exchange hashpartitioning" not in (
+        known._jdf.queryExecution().executedPlan().toString())
+    assert known.count() == G.known_edges(vertices, edges).count() \
+        == 1000 - len(missing)
+    assert sorted((r["src"], r["dst"]) for r in dangling.collect()
+                  if r["src"] and r["dst"]) == sorted(missing)
+    assert dangling.count() == len(missing) + 2
+
+
 def test_rank_histogram_buckets_open_at_powers_of_two(spark):
     # Made-up ranks at and next to bucket borders.
     values = ["1.0", "1.9999999999999998", "2", "0.5", "0.49999999999999994",
