@@ -167,7 +167,9 @@ def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     vertices = latest_by_key(articles.where(F.col("status") == "ok"), "id",
                              "line_id", ["name"])
     ids = cut_lineage(vertices.select("id"))
-    links = flag_endpoints(classify_edge_lines(link_lines(spark, folder)), ids)
+    # Without the lines themselves, which would pass both shuffles of a large load.
+    links = flag_endpoints(classify_edge_lines(link_lines(spark, folder)).select(
+        "status", "src", "dst"), ids)
     ok = F.col("status") == "ok"
     known = ok & F.col("src_known") & F.col("dst_known")
 
