@@ -44,10 +44,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str
         keyed.select(F.col(key).alias("doc_id"), "text")).select(
         F.col("doc_id").alias(key), "component_id")
     ids = keyed.groupBy(key).agg(F.min("doc_id").alias("doc_id"))
-    first = groups.join(ids, key).groupBy("component_id").agg(F.min(F.struct(
-        F.col("doc_id").isNull(), "doc_id", key)).alias("least")).select(
-        F.col(f"least.{key}").alias(key))
-    return keyed.join(first, key, "left_semi").dropDuplicates(
+    # Merge joins: both sides have a row per document, too many for the driver.
+    first = groups.join(ids.hint("merge"), key).groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("least")
+              ).select(F.col(f"least.{key}").alias(key))
+    return keyed.join(first.hint("merge"), key, "left_semi").dropDuplicates(
         [key]).select(*docs.columns)
 
 

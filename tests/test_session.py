@@ -64,3 +64,15 @@ def test_a_finished_block_leaves_no_tables_of_its_own(spark):
         assert set(os.listdir(folder)) - before
     assert set(os.listdir(folder)) == before
     assert kept.count() == 3
+
+
+def test_measured_broadcasts_leave_out_what_only_looks_small_when_compressed(spark):
+    from graphloom.session import measured_broadcasts
+    keys = spark.range(200_000).select(F.xxhash64("id").alias("key"))
+    with measured_broadcasts(spark):
+        few, many = (keys.limit(n).groupBy("key").count() for n in (100, 200_000))
+        for side, broadcast in ((few, True), (many, False)):
+            joined = keys.join(side, "key")
+            joined.collect()
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert ("BroadcastHashJoin" in plan) == broadcast
