@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.operators.graph import require_unique_ids
+from graphloom.operators.graph import require_unique_ids, split_by_endpoints
 from graphloom.plans import articles, social, weighted
 from graphloom.session import materialize, scratch_dir
 
@@ -13,10 +13,12 @@ from graphloom.session import materialize, scratch_dir
 def _collect_datasets(spark: SparkSession, folder: str
                       ) -> dict[tuple[str, str], DataFrame]:
     bad_links = articles.malformed_link_lines(spark, folder)
-    dangling = articles.dangling_links(spark, folder)
+    vertices = articles.article_vertices(spark, folder)
+    edges, dangling = split_by_endpoints(
+        vertices, articles.parse_link_lines(spark, folder))
     return {
-        ("article", "vertices"): articles.article_vertices(spark, folder),
-        ("article", "edges"): articles.link_graph_edges(spark, folder),
+        ("article", "vertices"): vertices,
+        ("article", "edges"): edges,
         ("article", "rejected_vertices"):
             articles.malformed_article_lines(spark, folder),
         ("article", "rejected_edges"):

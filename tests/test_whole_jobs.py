@@ -124,3 +124,17 @@ def test_publishing_checks_first_and_doubles_nothing(spark, small):
         spark, small).count() + articles.dangling_links(spark, small).count()
     for r in first:
         assert spark.read.parquet(r["location"]).count() == r["rows"]
+
+
+def test_publishing_looks_link_ends_up_once(spark, small, monkeypatch):
+    from graphloom.operators import graph
+    looked_up = []
+    measure = graph.measured_side
+
+    def counted(df, limit=None):
+        looked_up.append(any("article_lines" in f for f in df.inputFiles()))
+        return measure(df, limit)
+
+    monkeypatch.setattr(graph, "measured_side", counted)
+    publish._collect_datasets(spark, small)
+    assert sum(looked_up) == 1
