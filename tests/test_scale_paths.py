@@ -13,6 +13,7 @@ from graphloom.operators.pagerank import PageRankLoop, pagerank
 from graphloom.operators.paths import shortest_paths
 from graphloom.operators.propagation import propagate_max
 from graphloom.plans import articles
+from graphloom.session import session_setting
 
 
 def skewed_graph(spark):
@@ -75,6 +76,20 @@ def test_pagerank_round_has_one_exchange(spark, small):
         conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_laying_out_edges_shuffles_them_once(spark, monkeypatch):
+    shuffles, cut = [], layout.cut_lineage
+
+    def counted(df):
+        if "dst" in df.columns:
+            with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+                shuffles.append(exchanges(df.select("*")))
+        return cut(df)
+
+    monkeypatch.setattr(layout, "cut_lineage", counted)
+    split = layout.layout_edges(skewed_graph(spark).edges.select("src", "dst"))
+    assert split.hot_count == 0 and sum(shuffles) == 1
+
+
 def test_edge_table_is_one_map_stage(spark, small):
     edges = articles.link_graph_edges(spark, small)
     plan = edges._jdf.queryExecution().executedPlan().toString()
