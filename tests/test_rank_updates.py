@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from graphloom.operators.changes import ChangedState
 from graphloom.operators.graph import Graph
 from graphloom.operators.propagation import propagate_max_rounds
+from graphloom.operators.rank_updates import update_ranks
 from graphloom.session import cut_lineage
 from graphloom.streaming.link_streams import line_stream
 from graphloom.streaming.rank_upkeep import RankUpkeep
@@ -109,6 +110,21 @@ def test_a_small_batch_moves_few_ranks_and_a_replay_none(spark):
     assert [r["moved"] for r in again] == moved[1:2]
 
 
+def test_slowly_settling_ranks_take_few_rounds(spark):
+    # Five vertices link only to themselves: plain rounds leave 0.85 of what they have.
+    ids = [str(i) for i in range(50)]
+    links = [(str(i), str((i * k + k) % 50)) for i in range(5, 50)
+             for k in (1, 3, 7, 11)] + [(str(i), str(i)) for i in range(5)]
+    vertices = spark.createDataFrame([(i,) for i in ids], "id string")
+    edges = spark.createDataFrame([(*e, True) for e in links],
+                                  "src string, dst string, is_new boolean")
+    update = update_ranks(vertices, edges, spark.createDataFrame(
+        [], "id string, pagerank double, residual double"))
+    got = {r["id"]: r["pagerank"] for r in update.changed.collect()}
+    assert got == pytest.approx(exact_ranks(ids, links), rel=5e-7)
+    assert update.rounds < 100      # 106 with plain rounds alone
+
+
 def test_latest_change_wins_through_all_folds(spark):
     rng = random.Random(8)
     state = {i: (i, None) for i in range(50)}
