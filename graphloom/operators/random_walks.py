@@ -7,106 +7,92 @@ The expected number of visits to ``v`` over all walks is ``rank(v) / r`` for
 the fixed point of the unscaled update rule, so ``r * visits / walks``
 estimates that rank; it is then scaled to sum to the vertex count.
 
-All work is distributed: the edges are numbered ``0..out_degree-1`` per
-source in two levels (a source with many edges is split into buckets by a
-hash of its rows, buckets get offsets, rows are numbered within a bucket), so
-choosing an edge is an equi-join on ``(src, index)``; walkers are rows, and
-each step is one join and one checkpoint.  Walks end with probability
-``r`` per step, so the loop ends after about ``log(walkers) / r`` steps.
+Walkers that stand on one vertex are a number, not rows.  They are dealt over its
+out-edges by systematic sampling: the edges lie side by side on a circle, the walkers
+step on it at even distances from a random start.  Each walker still takes every edge
+with the same probability, and as many leave as move; they only avoid each other, which
+makes the estimate steadier.  A step thus costs at most one row per edge, however many
+walkers there are, and its messages are combined before they are shuffled.  Walks end
+with probability ``r`` per step, so the loop ends after about ``log(walkers) / r`` steps.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphloom.operators.frontier import BROADCAST_BYTES
 from graphloom.operators.graph import Graph
-from graphloom.operators.layout import hot_threshold
-from graphloom.session import (
-    cut_lineage, cut_lineage_observed, materialize, shuffle_partitions)
-
-
-def index_edges(edges: DataFrame, row_key: str, partitions: int) -> DataFrame:
-    """``(src, idx, dst)`` with ``idx`` running ``0..out_degree-1`` per src."""
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    total = degree.agg(F.sum("deg")).first()[0] or 0
-    per_bucket = hot_threshold(total, partitions)
-    # Written under adaptive execution, which splits the join of a hub source.
-    with_bucket = materialize(
-        edges.join(degree, "src").withColumn("bucket", F.pmod(
-            F.xxhash64(row_key), F.ceil(F.col("deg") / F.lit(per_bucket)))),
-        "bucketed-edges")
-    sizes = with_bucket.groupBy("src", "bucket").agg(
-        F.count(F.lit(1)).alias("size"))
-    offsets = sizes.select(
-        "src", "bucket",
-        (F.sum("size").over(Window.partitionBy("src").orderBy("bucket")
-                            .rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("offset"))
-    inner = Window.partitionBy("src", "bucket").orderBy("dst", row_key)
-    return (with_bucket.join(offsets, ["src", "bucket"])
-            .select("src", "dst", "deg",
-                    (F.coalesce("offset", F.lit(0))
-                     + F.row_number().over(inner) - 1).alias("idx")))
+from graphloom.operators.layout import EdgeLayout, frontier_messages, layout_edges
+from graphloom.session import cut_lineage, cut_lineage_observed
+
+
+def place_edges(layout: EdgeLayout) -> EdgeLayout:
+    """Add ``first``: how many edges of the same source lie before each pair.
+
+    The pairs of a hot source are placed in two levels: its buckets, and the pairs
+    within each, so that no task gets all of them.
+    """
+    def before(keys: list[str], order: str, size: str):
+        return F.coalesce(F.sum(size).over(
+            Window.partitionBy(*keys).orderBy(order)
+            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    cold = cut_lineage(layout.cold.withColumn("first", before(["src"], "dst", "mult")))
+    if not layout.hot_count:
+        return replace(layout, cold=cold, hot=cold.where(F.lit(False)))
+    hot = layout.hot.withColumn("bucket", F.pmod(
+        F.xxhash64("dst"), F.lit(layout.partitions)))
+    buckets = hot.groupBy("src", "bucket").agg(F.sum("mult").alias("size")).select(
+        "src", "bucket", before(["src"], "bucket", "size").alias("offset"))
+    return replace(layout, cold=cold, hot=cut_lineage(
+        hot.join(buckets, ["src", "bucket"]).select(
+            *layout.hot.columns, (F.col("offset") + before(
+                ["src", "bucket"], "dst", "mult")).alias("first"))))
 
 
 def sampled_pagerank(g: Graph, walks: int = 32, reset_prob: float = 0.15,
-                     seed: int = 7, row_key: str = "line_id") -> DataFrame:
+                     seed: int = 7) -> DataFrame:
     """``(id, pagerank)`` estimated from ``walks`` walkers per vertex.
 
-    Each step is one job: walkers that go on draw an edge index and join the
-    numbered edges, which already carry the out-degree of their head, and
-    the checkpoint of the new walker table counts the walkers still alive.
-    Every step's walker table is kept, so the visit counts are one aggregate
-    over all of them at the end.
+    Each step is one job, which also counts the walkers that arrive.  Every step's
+    arrivals are kept, so the visits are one aggregate over all of them at the end.
     """
-    spark = g.vertices.sparkSession
-    parts = shuffle_partitions(spark)
-    edges = g.edges
-    if row_key not in edges.columns:
-        edges = edges.withColumn(row_key, F.monotonically_increasing_id())
-    indexed = index_edges(edges.select("src", "dst", row_key), row_key, parts)
-    degree = materialize(indexed.select("src", "deg").distinct(), "degrees")
-    # The join on the head is written the same way for hub targets; the result
-    # is then laid out by the key that every step joins on.
-    steps_table = cut_lineage(materialize(
-        indexed.join(degree.select(F.col("src").alias("dst"),
-                                   F.col("deg").alias("dst_deg")),
-                     "dst", "left")
-        .select("src", "idx", "dst",
-                F.coalesce("dst_deg", F.lit(0)).alias("dst_deg")),
-        "walk-steps").repartition(parts, "src", "idx"))
-    walkers, seen = cut_lineage_observed(
-        g.vertices.select(F.col("id").alias("at"),
-                          F.explode(F.sequence(F.lit(1), F.lit(walks)))
-                          .alias("walk"))
-        .join(degree.withColumnRenamed("src", "at"), "at", "left")
-        .select("at", F.coalesce("deg", F.lit(0)).alias("deg")),
-        alive=F.count(F.lit(1)))
-    visited = [walkers]
+    layout = place_edges(layout_edges(g.edges.select("src", "dst")))
     step = 0
-    while int(seen["alive"] or 0):
+
+    def settle(arrived: DataFrame) -> tuple[DataFrame, dict]:
+        """Draw how many of the arrived walkers go on, and where they start to step."""
+        return cut_lineage_observed(arrived.select(
+            "id", "here", F.floor(F.col("here") * F.lit(1.0 - reset_prob)
+                                  + F.rand(seed + 2 * step)).alias("moving"),
+            F.rand(seed + 2 * step + 1).alias("turn")),
+            rows=F.count_if(F.col("moving") > 0))
+
+    def passed(edges):
+        """Walkers that leave by the first ``edges`` edges of their vertex."""
+        return F.floor(edges * F.col("moving") / F.col("out_degree") + F.col("turn"))
+
+    leaving = (passed(F.col("first") + F.col("mult")) - passed(F.col("first")))
+    state, seen = settle(g.vertices.select("id", F.lit(walks).cast("bigint").alias("here"))
+                         .repartition(layout.partitions, "id"))
+    visited = [state]
+    while seen["rows"]:
         step += 1
-        moving = (walkers
-                  .where((F.col("deg") > 0)
-                         & (F.rand(seed + 2 * step) >= F.lit(reset_prob)))
-                  .select(F.col("at").alias("src"),
-                          F.floor(F.rand(seed + 2 * step + 1) * F.col("deg"))
-                          .cast("bigint").alias("idx")))
-        walkers, seen = cut_lineage_observed(
-            moving.join(steps_table, ["src", "idx"])
-            .select(F.col("dst").alias("at"), F.col("dst_deg").alias("deg")),
-            alive=F.count(F.lit(1)))
-        visited.append(walkers)
-    union = visited[0].select("at")
+        sent = frontier_messages(layout, state.where("moving > 0"), seen["rows"],
+                                 [leaving.alias("sent")], BROADCAST_BYTES, row_bytes=80)
+        state, seen = settle(sent.where("sent > 0").groupBy(F.col("dst").alias("id"))
+                             .agg(F.sum("sent").alias("here")))
+        visited.append(state)
+    union = visited[0].select("id", "here")
     for v in visited[1:]:
-        union = union.unionByName(v.select("at"))
-    counts = union.groupBy(F.col("at").alias("id")).agg(
-        F.count(F.lit(1)).alias("visits"))
+        union = union.unionByName(v.select("id", "here"))
+    counts = union.groupBy("id").agg(F.sum("here").alias("visits"))
     raw, totals = cut_lineage_observed(
-        g.vertices.select("id").join(counts, "id", "left")
-        .select("id", (F.lit(reset_prob) * F.coalesce("visits", F.lit(0))
-                       / F.lit(walks)).alias("rank")),
+        counts.select("id", (F.lit(reset_prob) * F.col("visits") / F.lit(walks))
+                      .alias("rank")),
         n=F.count(F.lit(1)), total=F.sum("rank"))
     total = totals["total"] or 0.0
     factor = (totals["n"] / total) if total else 1.0

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from graphloom.operators import layout, random_walks
+from graphloom.operators.graph import Graph
 from graphloom.plans import articles, rank_dumps
 
 
@@ -65,3 +68,27 @@ def test_distinct_linkers_are_exact_when_few_and_close_when_many(spark, medium):
     assert set(approx) == set(exact)
     for key, n in exact.items():
         assert abs(approx[key] - n) <= (0.05 * n if n > 10 else 0)
+
+
+@pytest.mark.parametrize("floor", [1, 10_000])
+def test_walkers_are_dealt_evenly_and_none_is_lost(spark, monkeypatch, floor):
+    monkeypatch.setattr(layout, "HOT_FLOOR", floor)
+    # Vertex 0 links to 1..40, three times to 1; all walks end there.
+    edges = [(0, i) for i in range(1, 41)] + [(0, 1)] * 2
+    g = Graph(spark.range(41), spark.createDataFrame(edges, "src bigint, dst bigint"))
+    steps, messages = [], random_walks.frontier_messages
+
+    def counted(*args, **kwargs):
+        sent = messages(*args, **kwargs)
+        steps.append({r["dst"]: r["sent"] for r in sent.collect()})
+        return sent
+
+    monkeypatch.setattr(random_walks, "frontier_messages", counted)
+    ranks = {r["id"]: r["pagerank"] for r in
+             random_walks.sampled_pagerank(g, walks=4200).collect()}
+    sent, *later = steps
+    assert not any(later)
+    assert sum(sent.values()) == 3570       # 85 % of the walkers, in 40 rows
+    assert sent.keys() == set(range(1, 41))
+    assert abs(sent.pop(1) - 255) <= 1 and all(abs(n - 85) <= 1 for n in sent.values())
+    assert sum(ranks.values()) == pytest.approx(41)
